@@ -38,6 +38,10 @@ _WIDENS_TO: dict[type, tuple[type, ...]] = {
 def _readable(found: T.DataType, declared: T.DataType) -> bool:
     if found == declared:
         return True
+    if isinstance(found, T.TimestampType) and isinstance(declared, T.TimestampNTZType):
+        # Sessions that do not infer timestamp_ntz show zone-less Parquet times as timestamps;
+        # they are re-read with the declared type (see `scan_table`).
+        return True
     allowed = _WIDENS_TO.get(type(declared))
     return allowed is not None and isinstance(found, allowed)
 
@@ -74,9 +78,18 @@ def conform_to(df: DataFrame, declared: T.StructType, source: str = "source") ->
 def scan_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one source table, checked against its declared schema."""
     declared = schema if schema is not None else SOURCES.get(name)
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
     if declared is None:
         return df
+    validate_schema(df.schema, declared, name)
+    wanted = {f.name: f.dataType for f in declared.fields}
+    if any(isinstance(f.dataType, T.TimestampType) and isinstance(wanted.get(f.name), T.TimestampNTZType) for f in df.schema.fields):
+        fields = [
+            T.StructField(f.name, wanted[f.name], True) if isinstance(wanted.get(f.name), T.TimestampNTZType) else f
+            for f in df.schema.fields
+        ]
+        df = spark.read.schema(T.StructType(fields)).parquet(path)
     return conform_to(df, declared, name)
 
 
