@@ -34,14 +34,14 @@ def stream_locations(spark: SparkSession, source: str, name: str, *params: objec
     return StreamLocations(checkpoint=f"{base}/checkpoint", table=f"{base}/counts")
 
 
-def stream_source(spark: SparkSession, source: str) -> tuple[str, str | None]:
+def stream_source(spark: SparkSession, source: str, schema: T.StructType) -> tuple[str, str | None]:
     """The folder to watch and an optional file-name filter.
 
     A table stored as a folder of files is watched as is; a table stored as one
     file is watched through its folder, filtered to that file's name.
     """
     path = source.rstrip("/")
-    files = spark.read.parquet(path).inputFiles()
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
         folder, _, name = path.rpartition("/")
         return folder or "/", name
@@ -71,7 +71,7 @@ def start_load_audit_stream(
     which suits scheduled runs; otherwise it keeps watching the source.
     """
     locations = locations or stream_locations(spark, source, "load_audit", column, year, month)
-    folder, name_filter = stream_source(spark, source)
+    folder, name_filter = stream_source(spark, source, schema)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if name_filter is not None:
         reader = reader.option("pathGlobFilter", name_filter)
