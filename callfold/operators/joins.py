@@ -4,6 +4,13 @@ Dimensions are broadcast only after their row count has been checked against a
 bound; above it the join falls back to a shuffle join. Full outer joins keep
 NULL keys out of the shuffle: such rows can never match, so they are passed
 through beside the join instead of piling up in one task.
+
+A sort-merge full outer join holds all rows of one key from both sides in
+memory at once, so a key carried by a large share of the rows would exhaust a
+task. The full outer join is therefore planned as a shuffled hash join that
+builds the side holding few rows per key (a rollup) into a per-partition hash
+table and streams the other side, whose repeated keys then pass through
+without being buffered.
 """
 
 from __future__ import annotations
@@ -14,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callfold.functions.columns import array_element, trim_space
+from callfold.operators.shaping import union_padded
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int) -> DataFrame:
@@ -60,13 +68,17 @@ def reconcile_outer(
     shared: Sequence[str] = (),
     label: str | None = None,
     labels: tuple[str, str, str] = ("left", "right", "both"),
+    build: str | None = "left",
 ) -> DataFrame:
-    """Full outer join on `key`; shared columns prefer the left value.
+    """Full outer join on `key` (any multiplicity on either side); shared columns prefer the left value.
 
     Output: the coalesced key, the shared columns, the remaining left and right
     columns, and optionally a label telling whether the row came from the left
     only, the right only or both. The label tests the key, so a left row with a
     NULL key is labelled right-only, as in the SQL this mirrors.
+
+    `build` names the side with few rows per key, which is hashed per
+    partition while the other side streams; ``None`` leaves the choice to Spark.
     """
     left_only, right_only, both = labels
     lk, rk = "__left_key", "__right_key"
@@ -75,14 +87,16 @@ def reconcile_outer(
     lsel = left.select(F.col(key).alias(lk), *[F.col(c).alias("__l_" + c) for c in lcols])
     rsel = right.select(F.col(key).alias(rk), *[F.col(c).alias("__r_" + c) for c in rcols])
 
-    matched = lsel.where(F.col(lk).isNotNull()).join(
-        rsel.where(F.col(rk).isNotNull()), F.col(lk) == F.col(rk), "full"
-    )
+    keyed_left = lsel.where(F.col(lk).isNotNull())
+    keyed_right = rsel.where(F.col(rk).isNotNull())
+    if build == "left":
+        keyed_left = keyed_left.hint("shuffle_hash")
+    elif build == "right":
+        keyed_right = keyed_right.hint("shuffle_hash")
+    matched = keyed_left.join(keyed_right, F.col(lk) == F.col(rk), "full")
     lonely_left = lsel.where(F.col(lk).isNull())
     lonely_right = rsel.where(F.col(rk).isNull())
-    stacked = matched.unionByName(lonely_left, allowMissingColumns=True).unionByName(
-        lonely_right, allowMissingColumns=True
-    )
+    stacked = union_padded(matched, lonely_left, lonely_right)
 
     out: list[Column] = [F.coalesce(F.col(lk), F.col(rk)).alias(key)]
     for c in shared:

@@ -105,6 +105,25 @@ def test_reconcile_outer_keeps_null_keys_apart(spark):
     )
 
 
+def test_reconcile_outer_streams_a_hot_right_key(spark):
+    left = spark.createDataFrame([(f"k{i}", i) for i in range(20)] + [(None, -1)], "k string, lv int")
+    right_rows = [("k0", 7)] * 500 + [(f"k{i}", i) for i in range(15, 30)] + [(None, 99)] * 40
+    right = spark.createDataFrame(right_rows, "k string, rv int").repartition(5)
+    out = reconcile_outer(left, right, "k", label="side")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildLeft" in plan and "SortMergeJoin" not in plan
+    expected = []
+    left_rows = [(f"k{i}", i) for i in range(20)] + [(None, -1)]
+    for rk, rv in right_rows:
+        hits = [lv for lk, lv in left_rows if lk is not None and lk == rk]
+        expected += [(rk, lv, rv, "both") for lv in hits] or [(rk, None, rv, "right")]
+    for lk, lv in left_rows:
+        if lk is None or lk not in {rk for rk, _ in right_rows}:
+            expected.append((lk, lv, None, "right" if lk is None else "left"))
+    got = [(r["k"], r["lv"], r["rv"], r["side"]) for r in out.collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
 def test_project_replace_and_union_padded(spark):
     df = spark.createDataFrame([(1, "x")], "a int, b string")
     out = project_replace(df, drop=["a"], add={"b": F.upper("b"), "c": F.col("a") + 1})
