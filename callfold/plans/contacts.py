@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callfold.config import FactConfig
-from callfold.functions.columns import classify, typed_null
+from callfold.functions.columns import classify, first_present, typed_null
 from callfold.operators.joins import attach_rollup, lookup_first_element, reconcile_outer
 from callfold.operators.shaping import union_padded
 from callfold.plans.bots import (
@@ -81,11 +81,11 @@ def unify_contacts(human: DataFrame, contained: DataFrame, version: str) -> Data
     joined = reconcile_outer(h, b, "conversation_id", label="is_human", labels=(HUMAN, NOT_HUMAN, BOTH))
     unified = joined.select(
         F.col("conversation_id").cast("string").alias("conversation_id"),
-        F.coalesce("h_call_date", "b_call_date").alias("call_date"),
+        first_present("h_call_date", "b_call_date").alias("call_date"),
         "skill_name",
         "factory_name",
-        F.coalesce("h_market_code", "b_market_code").alias("market_code"),
-        F.coalesce("message_type", "b_channel_type").alias("channel_type"),
+        first_present("h_market_code", "b_market_code").alias("market_code"),
+        first_present("message_type", "b_channel_type").alias("channel_type"),
         "cat_bot",
         "is_human",
         F.col("skill_lookup").cast(lookup_type).alias("skill_lookup"),

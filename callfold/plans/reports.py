@@ -15,7 +15,7 @@ from callfold.config import FactConfig
 from callfold.functions.columns import classify, classify_like, trim_space
 from callfold.operators.aggregates import weighted_total
 from callfold.operators.filters import calendar_filter, calendar_range, date_window, exclude_like, value_filter
-from callfold.operators.shaping import union_padded
+from callfold.operators.shaping import limit_rows, sort_rows, union_padded
 from callfold.schemas import DATING_COLUMNS, QUEUE_ATTRIBUTES
 
 
@@ -29,7 +29,7 @@ def channel_volume(volume_facts: DataFrame, year: int = 2025, n: int = 10) -> Da
     totals = rows.groupBy("canal").agg(
         F.count(F.lit(1)).alias("total_registros"), weighted_total("factor").cast("bigint").alias("volumen_total")
     )
-    return totals.orderBy(F.col("canal").asc_nulls_first()).limit(n)
+    return limit_rows(totals, n, order_by=[F.col("canal").asc_nulls_first()])
 
 
 def load_audit(df: DataFrame, column: str, year: int = 2026, month: int = 2) -> DataFrame:
@@ -113,7 +113,7 @@ def queue_zones(profile: DataFrame, cfg: FactConfig) -> DataFrame:
     """Busy queues of the profile with their reporting zone, largest first."""
     busy = profile.where(F.col("n") >= F.lit(cfg.busy_queue_rows))
     zone = classify([(F.col("idioma") == F.lit(cfg.brazil_language), cfg.brazil_market)], cfg.other_market)
-    return busy.withColumn("zona", zone).orderBy(F.col("n").desc())
+    return sort_rows(busy.withColumn("zona", zone), [F.col("n").desc()])
 
 
 def skill_country_conflicts(skill_country: DataFrame) -> DataFrame:

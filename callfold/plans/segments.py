@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callfold.config import FactConfig
 from callfold.functions.columns import empty_to_null, null_safe_sum, trim_space
-from callfold.operators.aggregates import field_of, payload_of, sorted_records
+from callfold.operators.aggregates import dedup_rows, field_of, payload_of, sorted_records
 from callfold.operators.filters import date_window, exclude_regex, value_filter
 from callfold.operators.joins import broadcast_if_small
 from callfold.schemas import QUEUE_ATTRIBUTES, SKILL_LOOKUP_FIELDS
@@ -41,7 +41,7 @@ def agent_segments(segments: DataFrame, cfg: FactConfig) -> DataFrame:
         F.col("message_type"),
         F.col("agent_bp_number").alias("bp_executive_num"),
     )
-    return projected.distinct()
+    return dedup_rows(projected)
 
 
 def queue_dimension(skill_dim: DataFrame) -> DataFrame:
