@@ -24,6 +24,32 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(
+    input_bytes: int,
+    target_partition_bytes: int = 256 * 1024 * 1024,
+    max_shuffle_partitions: int = 200_000,
+) -> dict[str, str]:
+    """Partition settings for a run over `input_bytes` of Parquet input.
+
+    Scan splits and post-shuffle partitions aim at `target_partition_bytes`,
+    so a task's share fits in executor memory whatever the data size. The
+    shuffle starts with enough partitions for the whole input (the largest
+    shuffles carry about as much as is read); AQE then merges small ones and
+    splits skewed ones. One partition of the human-conversation rollup is held
+    in a hash table by the contact reconciliation, which this bound also keeps
+    small.
+    """
+    target = max(1, int(target_partition_bytes))
+    partitions = max(8, min(max_shuffle_partitions, -(-int(input_bytes) // target)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target),
+    }
+
+
 def local_session(app_name: str = "callfold", cores: str = "*", shuffle_partitions: int = 8, **conf) -> SparkSession:
     """A local session for development and tests, with the UI switched off."""
     builder = (

@@ -249,3 +249,14 @@ def test_stream_source_of_a_single_file(spark):
 def test_types_of_declared_schemas_are_nullable():
     assert all(f.nullable for f in BOT_SESSIONS.fields)
     assert isinstance(SEGMENTS["conversation_date"].dataType, T.DateType)
+
+
+def test_sizing_conf_scales_with_the_input():
+    from callfold.session import sizing_conf
+
+    small = sizing_conf(10 * 1024**2)
+    big = sizing_conf(10 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(big["spark.sql.shuffle.partitions"]) == 10 * 1024**4 // (256 * 1024**2)
+    assert int(sizing_conf(10**18)["spark.sql.shuffle.partitions"]) == 200_000
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024**2)
