@@ -260,3 +260,18 @@ def test_sizing_conf_scales_with_the_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 10 * 1024**4 // (256 * 1024**2)
     assert int(sizing_conf(10**18)["spark.sql.shuffle.partitions"]) == 200_000
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024**2)
+
+
+def test_command_line_runner_writes_a_job_result(spark, data_dir):
+    from callfold import jobs as job_module
+    from callfold.cli import job_names, main
+
+    assert "contact_fact_v2" in job_names() and "load_audit_stream" in job_names()
+    out = tempfile.mkdtemp(prefix="callfold-cli-") + "/channel_volume"
+    root = f"{data_dir}/sf0.001"
+    assert main(["channel_volume", "--root", root, "--out", out]) == 0
+    stored = sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=repr)
+    direct = sorted((tuple(r) for r in job_module.channel_volume(spark, root).collect()), key=repr)
+    assert stored == direct
+    with pytest.raises(SystemExit):
+        main(["load_audit_stream", "--root", root, "--out", out + "2"])
