@@ -66,6 +66,8 @@ def validate_schema(found: T.StructType, declared: T.StructType, source: str = "
 def conform_to(df: DataFrame, declared: T.StructType, source: str = "source") -> DataFrame:
     """Validate `df` against `declared`, then keep exactly the declared columns and types."""
     validate_schema(df.schema, declared, source)
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in declared.fields]:
+        return df
     cols = []
     for field in declared.fields:
         c = F.col(field.name)
