@@ -182,6 +182,13 @@ def post_call_rollup(spark: SparkSession, root: str, cfg: FactConfig | None = No
     return post_call.post_call_rollup(scan_table(spark, root, "post_call"), _cfg(cfg))
 
 
+def agent_category_mix(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Post-call first categories per agent and call month, matched to the agent's kept legs."""
+    cfg = _cfg(cfg)
+    legs = segments.agent_segments(scan_table(spark, root, "segments"), cfg)
+    return post_call.agent_category_mix(scan_table(spark, root, "post_call"), legs, cfg)
+
+
 def serialize_nested(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
     """The post-call rollup with its agent list as JSON text, ready for a flat table."""
     return nested_to_text(post_call_rollup(spark, root, cfg), ["all_agents"])

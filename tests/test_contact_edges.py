@@ -297,3 +297,33 @@ def test_unify_keeps_aligned_lists_and_never_null_markets(spark):
 
 def test_day_constant_is_inside_the_window():
     assert CFG.start <= DAY < CFG.as_of
+
+
+def test_agent_category_mix_matches_post_call_agents_to_their_legs(spark):
+    from dataclasses import replace
+
+    cfg = replace(CFG, as_of=dt.date(2024, 3, 1))
+    legs = segments.agent_segments(
+        b.segments(
+            spark,
+            {"conversation_id": "c1", "agent_bp_number": 7, "conversation_date": dt.date(2024, 1, 31)},
+            {"conversation_id": "c1", "agent_bp_number": 7, "conversation_date": dt.date(2024, 2, 1), "queue_name": "Q2"},
+            {"conversation_id": "c2", "agent_bp_number": 8, "conversation_date": dt.date(2024, 2, 10)},
+        ),
+        cfg,
+    )
+    calls = b.post_call(
+        spark,
+        {"conversation_id": "c1", "conversation_id_original": "c1_7", "first_category": "A"},
+        {"conversation_id": "c1", "conversation_id_original": "c1_7", "first_category": "A"},
+        {"conversation_id": "c1", "conversation_id_original": "c1_8"},
+        {"conversation_id": "c2", "conversation_id_original": "c2_8", "first_category": None},
+        {"conversation_id": "c2", "conversation_id_original": "c2_x"},
+        {"conversation_id": "c2", "conversation_id_original": "c2"},
+        {"conversation_id": "c3", "conversation_id_original": "c3_7"},
+    )
+    out = post_call.agent_category_mix(calls, legs, cfg)
+    assert rows(out, "agent_bp_number", "call_month", "first_category", "conversations", "category_rows") == [
+        (7, dt.date(2024, 1, 1), "A", 1, 2),
+        (8, dt.date(2024, 2, 1), None, 1, 1),
+    ]

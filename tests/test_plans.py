@@ -34,6 +34,7 @@ PLAN_ONLY_JOBS = (
     "case_rollup_v2",
     "ticket_latest_state",
     "post_call_rollup",
+    "agent_category_mix",
     "serialize_nested",
     "unify_contacts_v1",
     "unify_contacts_v2",
