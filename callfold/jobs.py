@@ -175,6 +175,11 @@ def ticket_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return claims.ticket_latest_state(scan_table(spark, root, "claims"))
 
 
+def ticket_reopen_rate(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Tickets, solved tickets and reopened tickets per support group and month of first record."""
+    return claims.ticket_reopen_rate(scan_table(spark, root, "claims"), _cfg(cfg))
+
+
 # --- post-call categories ---------------------------------------------------------------
 
 

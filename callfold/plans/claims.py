@@ -113,3 +113,39 @@ def ticket_latest_state(claims: DataFrame) -> DataFrame:
         *[latest_non_null(c, "created_dt").alias(c) for c in TICKET_ATTRIBUTES],
     )
 
+
+
+def ticket_reopen_rate(claims: DataFrame, cfg: FactConfig) -> DataFrame:
+    """Per support group and month of a ticket's first record: tickets, solved and reopened ones.
+
+    Only records created in the history window count. A record solves the
+    ticket when its solve time is not before its own creation; the ticket is
+    solved when any record does, and reopened when a record was created after
+    its first such solve. The group is that of the ticket's earliest record
+    (the least non-NULL name among records tied first). Every per-ticket value
+    is a min or max, so a ticket with many records costs one partial row per task.
+    """
+    rows = date_window(claims, "created_dt", cfg.start, cfg.window_end())
+    valid_solve = F.when(F.col("solved_dt") >= F.col("created_dt"), F.col("solved_dt"))
+    earliest = F.min(
+        F.struct(
+            F.col("created_dt").alias("created"),
+            F.col("agent_group_name").isNull().alias("no_group"),
+            F.col("agent_group_name").alias("group"),
+        )
+    )
+    tickets = rows.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(
+        earliest.alias("first"),
+        F.max("created_dt").alias("last_created"),
+        F.min(valid_solve).alias("first_solved"),
+    )
+    solved = F.col("first_solved").isNotNull()
+    reopened = solved & (F.col("last_created") > F.col("first_solved"))
+    return tickets.groupBy(
+        F.col("first.group").alias("agent_group_name"),
+        F.trunc(F.col("first.created"), "month").alias("created_month"),
+    ).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(solved).alias("solved_tickets"),
+        F.count_if(reopened).alias("reopened_tickets"),
+    )

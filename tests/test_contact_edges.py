@@ -327,3 +327,23 @@ def test_agent_category_mix_matches_post_call_agents_to_their_legs(spark):
         (7, dt.date(2024, 1, 1), "A", 1, 2),
         (8, dt.date(2024, 2, 1), None, 1, 1),
     ]
+
+
+def test_ticket_reopen_rate(spark):
+    hour = dt.timedelta(hours=1)
+    records = b.claims(
+        spark,
+        {"ticket_id": "1", "created_dt": NOON, "solved_dt": NOON + hour, "agent_group_name": "G1"},
+        {"ticket_id": "1", "created_dt": NOON + 2 * hour, "solved_dt": None, "agent_group_name": "G9"},
+        {"ticket_id": "2", "created_dt": NOON, "solved_dt": NOON - hour, "agent_group_name": "G1"},
+        {"ticket_id": "3", "created_dt": NOON, "solved_dt": NOON + hour, "agent_group_name": None},
+        {"ticket_id": "3", "created_dt": NOON, "solved_dt": None, "agent_group_name": "G2"},
+        {"ticket_id": "4", "created_dt": dt.datetime(2023, 12, 31), "agent_group_name": "G1"},
+        {"ticket_id": None, "created_dt": NOON, "agent_group_name": "G1"},
+    )
+    out = claims.ticket_reopen_rate(records, CFG)
+    month = dt.date(2024, 1, 1)
+    assert rows(out, "agent_group_name", "created_month", "tickets", "solved_tickets", "reopened_tickets") == [
+        ("G1", month, 2, 1, 1),
+        ("G2", month, 1, 1, 0),
+    ]

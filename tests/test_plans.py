@@ -33,6 +33,7 @@ PLAN_ONLY_JOBS = (
     "case_rollup_v1",
     "case_rollup_v2",
     "ticket_latest_state",
+    "ticket_reopen_rate",
     "post_call_rollup",
     "agent_category_mix",
     "serialize_nested",
