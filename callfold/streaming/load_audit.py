@@ -62,13 +62,15 @@ def start_load_audit_stream(
     year: int = 2026,
     month: int = 2,
     locations: StreamLocations | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ):
     """Start the stream; returns the running query and where it publishes.
 
     With `available_now` the stream processes every file present and stops,
-    which suits scheduled runs; otherwise it keeps watching the source.
+    which suits scheduled runs; otherwise it keeps watching the source. Each
+    micro-batch takes up to `files_per_batch` new files, so a backlog is worked
+    off in a few large batches rather than one per file.
     """
     locations = locations or stream_locations(spark, source, "load_audit", column, year, month)
     folder, name_filter = stream_source(spark, source, schema)

@@ -219,7 +219,7 @@ def test_streaming_audit_resumes_without_double_counting(spark):
     feb = dt.datetime(2026, 2, 10, 8)
     b.bot_sessions(spark, {"conversation_start_datetime": feb}, {}).write.parquet(source)
     locations = stream_locations(spark, source, "audit-test")
-    query, _ = start_load_audit_stream(spark, source, BOT_SESSIONS, locations=locations)
+    query, _ = start_load_audit_stream(spark, source, BOT_SESSIONS, locations=locations, files_per_batch=1)
     query.awaitTermination()
     assert [tuple(r) for r in read_running_counts(spark, locations.table).collect()] == [(2, 1)]
     query, _ = start_load_audit_stream(spark, source, BOT_SESSIONS, locations=locations)
