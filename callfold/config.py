@@ -97,8 +97,9 @@ class FactConfig:
     # Language of a busy queue that maps to the Brazilian zone.
     brazil_language: str = "PT"
 
-    # Dimensions are broadcast only when they hold at most this many rows.
+    # Dimensions are broadcast only when they hold at most this many rows and bytes.
     max_broadcast_rows: int = 200_000
+    max_broadcast_bytes: int = 64 * 1024 * 1024
 
     def window_end(self) -> _dt.date:
         """The exclusive end of the history window."""

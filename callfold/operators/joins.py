@@ -1,7 +1,7 @@
 """Equi-joins of the contact-fact build.
 
-Dimensions are broadcast only after their row count has been checked against a
-bound; above it the join falls back to a shuffle join. Full outer joins keep
+Dimensions are broadcast only after their row count and byte size have been
+checked against bounds; above them the join falls back to a shuffle join. Full outer joins keep
 NULL keys out of the shuffle: such rows can never match, so they are passed
 through beside the join instead of piling up in one task.
 
@@ -19,19 +19,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callfold.functions.columns import array_element, trim_space
 from callfold.operators.shaping import union_padded
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int) -> DataFrame:
-    """The dimension with a broadcast hint if it has at most `max_rows` rows, else unchanged."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """An upper estimate of one row's size: text and nested values by their encoded length, plus a word per field."""
+    total = F.lit(0)
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = F.coalesce(F.octet_length(c), F.lit(0))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
+        else:
+            size = F.lit(0)
+        total = total + size + F.lit(8)
+    return total
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """The dimension with a broadcast hint if it holds at most `max_rows` rows and `max_bytes` bytes.
+
+    Both are measured in one small job that reads at most ``max_rows + 1``
+    rows; a larger dimension is returned unchanged and joins by shuffle.
+    """
+    stats = dim.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("bytes")
+    ).first()
+    small = stats["n"] <= max_rows and (stats["bytes"] or 0) <= max_bytes
+    return F.broadcast(dim) if small else dim
 
 
 def lookup_trimmed(
-    df: DataFrame, dim: DataFrame, key: str, dim_key: str, max_broadcast_rows: int
+    df: DataFrame,
+    dim: DataFrame,
+    key: str,
+    dim_key: str,
+    max_broadcast_rows: int,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left lookup with both keys stripped of edge white space; case-sensitive.
 
@@ -39,7 +70,7 @@ def lookup_trimmed(
     output, so the left key keeps its original spacing.
     """
     keyed = dim.withColumn(dim_key, trim_space(F.col(dim_key))).where(F.col(dim_key).isNotNull())
-    keyed = broadcast_if_small(keyed, max_broadcast_rows)
+    keyed = broadcast_if_small(keyed, max_broadcast_rows, max_broadcast_bytes)
     joined = df.join(keyed, trim_space(df[key]) == keyed[dim_key], "left")
     return joined.drop(keyed[dim_key])
 
@@ -50,13 +81,18 @@ def attach_rollup(df: DataFrame, rollup: DataFrame, key: str) -> DataFrame:
 
 
 def lookup_first_element(
-    df: DataFrame, dim: DataFrame, array_col: str, dim_key: str, max_broadcast_rows: int
+    df: DataFrame,
+    dim: DataFrame,
+    array_col: str,
+    dim_key: str,
+    max_broadcast_rows: int,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left lookup on the first element of a list; NULL or empty lists match nothing.
 
     Repeated dimension keys repeat the row, as a plain join does.
     """
-    keyed = broadcast_if_small(dim.where(F.col(dim_key).isNotNull()), max_broadcast_rows)
+    keyed = broadcast_if_small(dim.where(F.col(dim_key).isNotNull()), max_broadcast_rows, max_broadcast_bytes)
     joined = df.join(keyed, array_element(df[array_col], 0) == keyed[dim_key], "left")
     return joined.drop(keyed[dim_key])
 

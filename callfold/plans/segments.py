@@ -62,7 +62,7 @@ def enrich_segments(legs: DataFrame, skill_dim: DataFrame, cfg: FactConfig) -> D
     Unmatched legs get NULL attributes; dimension rows that differ in any
     attribute each give a row. The leg keeps its untrimmed queue name.
     """
-    dim = broadcast_if_small(queue_dimension(skill_dim), cfg.max_broadcast_rows)
+    dim = broadcast_if_small(queue_dimension(skill_dim), cfg.max_broadcast_rows, cfg.max_broadcast_bytes)
     joined = legs.join(dim, trim_space(legs["skill_name"]) == dim["__queue_key"], "left")
     return joined.select(*LEG_COLUMNS, *LEG_ATTRIBUTES)
 
@@ -72,7 +72,7 @@ def unmatched_legs(legs: DataFrame, skill_dim: DataFrame, cfg: FactConfig) -> Da
     keys = skill_dim.select(trim_space(F.col("Nombre_de_Cola")).alias("__queue_key")).where(
         F.col("__queue_key").isNotNull()
     )
-    keys = broadcast_if_small(keys.distinct(), cfg.max_broadcast_rows)
+    keys = broadcast_if_small(keys.distinct(), cfg.max_broadcast_rows, cfg.max_broadcast_bytes)
     return legs.join(keys, trim_space(legs["skill_name"]) == keys["__queue_key"], "left_anti")
 
 

@@ -112,6 +112,18 @@ def test_dimensions_are_broadcast_only_within_the_bound(spark, small):
     assert "BroadcastHashJoin" not in tight and "SortMergeJoin" in tight
 
 
+def test_dimensions_are_broadcast_only_within_the_byte_bound(spark, small):
+    from dataclasses import replace
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tight = formatted_plan(jobs.enrich_segments(spark, small, replace(DEFAULT_CONFIG, max_broadcast_bytes=100)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in tight and "SortMergeJoin" in tight
+
+
 def test_full_join_builds_the_rollup_side(spark, small):
     for version in ("v1", "v2"):
         df = getattr(jobs, f"unify_contacts_{version}")(spark, small)
