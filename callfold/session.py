@@ -13,8 +13,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on: ANSI semantics, runtime re-planning, UTC display.
+# Settings the library relies on: ANSI semantics, runtime re-planning, UTC display. Python
+# call-site capture for error messages is switched off: it costs several JVM round trips per
+# column expression, a third of the time spent building the contact-fact plan.
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
