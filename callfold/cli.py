@@ -4,7 +4,8 @@
         --as-of 2026-07-01 --partition-by call_date
 
 On a cluster, ship the package with ``--py-files`` and run this module through ``spark-submit``;
-the session comes from the submitter and only the library's runtime settings are added.
+the session comes from the submitter and only the library's runtime-modifiable settings are
+added (pass static ones, such as the Python call-site capture switch, as ``--conf``).
 """
 
 from __future__ import annotations
@@ -77,7 +78,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.input_bytes:
         settings.update(sizing_conf(args.input_bytes))
     for key, value in settings.items():
-        spark.conf.set(key, value)
+        # Static settings (fixed when the session starts) belong on the spark-submit command line.
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
     rows = run(spark, args)
     print(f"{args.job}: {rows} rows written to {args.out}")
     return 0
