@@ -1,7 +1,7 @@
 """Aggregates of the contact-fact build.
 
-The picks the SQL wrote as ``ANY_VALUE`` or ``ARRAY_AGG(... LIMIT 1)`` become
-``min`` / ``max`` over values or records: the state per group stays constant,
+Picks of "any value" or "the first record in an order" are ``min`` / ``max``
+over values or records: the state per group stays constant,
 Spark combines partial results on the map side before the shuffle, and the
 choice no longer depends on row order, so a retried task gives the same answer.
 Ordered lists collect one record per row and sort it once, so lists taken from

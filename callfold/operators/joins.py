@@ -111,7 +111,7 @@ def reconcile_outer(
     Output: the coalesced key, the shared columns, the remaining left and right
     columns, and optionally a label telling whether the row came from the left
     only, the right only or both. The label tests the key, so a left row with a
-    NULL key is labelled right-only, as in the SQL this mirrors.
+    NULL key is labelled right-only, as the contact labels require.
 
     `build` names the side with few rows per key, which is hashed per
     partition while the other side streams; ``None`` leaves the choice to Spark.

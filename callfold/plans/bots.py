@@ -49,9 +49,9 @@ def bot_daily_sessions(bot_sessions: DataFrame, cfg: FactConfig) -> DataFrame:
 def daily_markets(daily: DataFrame) -> DataFrame:
     """Second build: per conversation, the market and how many daily rows it has.
 
-    Joining a conversation's legs to its k daily rows repeats every leg k times
-    in the SQL this mirrors; ``repeat`` carries that k so the lists can be
-    expanded after the rollup.
+    The second build defines a conversation's lists as if its legs were joined
+    to its k daily rows, so every leg appears k times; ``repeat`` carries that
+    k so the lists can be expanded after the rollup.
     """
     return daily.where(F.col("conversation_id").isNotNull()).groupBy("conversation_id").agg(
         F.min("market_code").alias("market_code"), F.count(F.lit(1)).alias("repeat")

@@ -97,8 +97,8 @@ def human_conversations(enriched: DataFrame, markets: DataFrame, version: str) -
     handle time first), and the sorted distinct agent numbers.
 
     `markets` holds one row per conversation id with ``market_code`` and
-    ``repeat`` (how many times the SQL this mirrors repeats every list element:
-    the number of daily bot rows in the second build, 1 in the first). Legs are
+    ``repeat`` (how many times every list element appears: the number of
+    daily bot rows in the second build, 1 in the first). Legs are
     rolled up first and joined to the one-row-per-id market table afterwards,
     instead of multiplying legs before the rollup.
     """
