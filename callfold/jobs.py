@@ -91,10 +91,13 @@ def queue_zones(spark: SparkSession, root: str, cfg: FactConfig | None = None) -
     return reports.queue_zones(reports.queue_profile(scan_table(spark, root, "segments"), cfg), cfg)
 
 
-def _human(spark: SparkSession, root: str, cfg: FactConfig, version: str) -> DataFrame:
+def _human(
+    spark: SparkSession, root: str, cfg: FactConfig, version: str, bot_rows: DataFrame | None = None
+) -> DataFrame:
     legs = segments.agent_segments(scan_table(spark, root, "segments"), cfg)
     enriched = segments.enrich_segments(legs, scan_table(spark, root, "skill_dim"), cfg)
-    bot_rows = scan_table(spark, root, "bot_sessions")
+    if bot_rows is None:
+        bot_rows = scan_table(spark, root, "bot_sessions")
     if version == "v1":
         markets = bots.first_build_markets(bot_rows)
     else:
@@ -220,7 +223,7 @@ def _unified(spark: SparkSession, root: str, cfg: FactConfig, version: str) -> D
         contained = bots.contained_sessions_v1(bot_rows, cfg)
     else:
         contained = bots.contained_sessions_v2(bots.bot_daily_sessions(bot_rows, cfg))
-    return contacts.unify_contacts(_human(spark, root, cfg, version), contained, version)
+    return contacts.unify_contacts(_human(spark, root, cfg, version, bot_rows), contained, version)
 
 
 def unify_contacts_v1(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
