@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from callfold.functions.columns import array_element, trim_space
 from callfold.operators.shaping import union_padded
@@ -28,19 +27,9 @@ from callfold.operators.shaping import union_padded
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """An upper estimate of one row's size: text and nested values by their encoded length, plus a word per field."""
-    total = F.lit(0)
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size = F.coalesce(F.octet_length(c), F.lit(0))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size = F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
-        else:
-            size = F.lit(0)
-        total = total + size + F.lit(8)
-    return total
+def _row_bytes() -> Column:
+    """An upper estimate of a row's size: the length of the row as JSON text (names and quotes included)."""
+    return F.coalesce(F.octet_length(F.to_json(F.struct("*"))), F.lit(0))
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
@@ -50,7 +39,7 @@ def broadcast_if_small(dim: DataFrame, max_rows: int, max_bytes: int = DEFAULT_M
     rows; a larger dimension is returned unchanged and joins by shuffle.
     """
     stats = dim.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("bytes")
+        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes()).alias("bytes")
     ).first()
     small = stats["n"] <= max_rows and (stats["bytes"] or 0) <= max_bytes
     return F.broadcast(dim) if small else dim
