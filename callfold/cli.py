@@ -2,6 +2,8 @@
 
     python -m callfold contact_fact_v2 --root /data/contact_centre --out /data/out/contact_fact \
         --as-of 2026-07-01 --partition-by call_date
+    python -m callfold contact_fact_v2 --root /data/contact_centre --table analytics.contact_fact \
+        --partition-by call_date
 
 On a cluster, ship the package with ``--py-files`` and run this module through ``spark-submit``;
 the session comes from the submitter and only the library's runtime-modifiable settings are
@@ -21,6 +23,7 @@ from pyspark.sql import SparkSession
 from callfold import jobs
 from callfold.config import DEFAULT_CONFIG
 from callfold.session import RECOMMENDED_CONF, sizing_conf
+from callfold.sources.sinks import publish_table
 
 # Jobs that start a stream or write their own tables; the runner stores only pure results.
 SIDE_EFFECT_JOBS = {"load_audit_stream", "table_sample_ingest", "query_to_table"}
@@ -43,6 +46,8 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--root", help="folder holding <table>.parquet for every source")
     parser.add_argument("--out", help="folder to write the result to (Parquet)")
+    parser.add_argument("--table", help="table name to create or replace instead of writing to --out")
+    parser.add_argument("--location", help="folder for --table versions (default: under spark.checkpoint.dir)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="exclusive upper date bound (default today, UTC)")
     parser.add_argument("--partition-by", nargs="*", default=[], help="output partition columns")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
@@ -51,12 +56,20 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Build the job, write it once, and return the number of rows written."""
+    """Build the job, write it once, and return the number of rows written.
+
+    With ``--table`` the result goes to a fresh version folder and the table is
+    pointed at it only once the write has finished, so readers never see a
+    partial result.
+    """
     fn = getattr(jobs, args.job)
     kwargs = {}
     if "cfg" in inspect.signature(fn).parameters and args.as_of is not None:
         kwargs["cfg"] = replace(DEFAULT_CONFIG, as_of=args.as_of)
-    writer = fn(spark, args.root, **kwargs).write.mode(args.mode)
+    result = fn(spark, args.root, **kwargs)
+    if args.table:
+        return publish_table(result, args.table, args.location, args.partition_by).rows
+    writer = result.write.mode(args.mode)
     if args.partition_by:
         writer = writer.partitionBy(*args.partition_by)
     writer.parquet(args.out)
@@ -71,8 +84,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.job not in names or args.job in SIDE_EFFECT_JOBS:
         raise SystemExit(f"unknown or side-effecting job {args.job!r}; see --list")
-    if not args.root or not args.out:
-        raise SystemExit("--root and --out are required")
+    if not args.root or not (args.out or args.table):
+        raise SystemExit("--root and one of --out or --table are required")
     spark = SparkSession.builder.appName(f"callfold-{args.job}").getOrCreate()
     settings = dict(RECOMMENDED_CONF)
     if args.input_bytes:
@@ -82,5 +95,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         if spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     rows = run(spark, args)
-    print(f"{args.job}: {rows} rows written to {args.out}")
+    print(f"{args.job}: {rows} rows written to {args.table or args.out}")
     return 0

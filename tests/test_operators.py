@@ -275,3 +275,16 @@ def test_command_line_runner_writes_a_job_result(spark, data_dir):
     assert stored == direct
     with pytest.raises(SystemExit):
         main(["load_audit_stream", "--root", root, "--out", out + "2"])
+
+
+def test_command_line_runner_publishes_a_named_table(spark, data_dir):
+    from callfold.cli import main
+
+    root = f"{data_dir}/sf0.001"
+    location = tempfile.mkdtemp(prefix="callfold-cli-tables-")
+    args = ["queue_profile", "--root", root, "--table", "cli_queue_profile", "--location", location]
+    assert main(args) == 0
+    first = spark.table("cli_queue_profile").count()
+    assert main(args) == 0
+    assert spark.table("cli_queue_profile").count() == first > 0
+    assert len(os.listdir(f"{location}/cli_queue_profile")) == 2
