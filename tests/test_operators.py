@@ -193,9 +193,11 @@ def test_sample_ingest_writes_at_most_limit_rows_of_the_source(spark):
     sample = read_published(spark, table)
     assert table.rows == sample.count() == 6
     assert sample.schema == src.schema
-    counts = {r["conversation_id"]: r["count"] for r in src.groupBy("conversation_id").count().collect()}
-    for r in sample.groupBy("conversation_id").count().collect():
-        assert r["count"] <= counts[r["conversation_id"]]
+    from collections import Counter
+
+    source_rows = Counter(tuple(r) for r in src.collect())
+    sampled_rows = Counter(tuple(r) for r in sample.collect())
+    assert all(n <= source_rows[row] for row, n in sampled_rows.items())
     again = sample_ingest(src, "bot_sample", limit=20, location=location)
     assert again.rows == 10 and spark.table("bot_sample").count() == 10
 
@@ -288,3 +290,19 @@ def test_command_line_runner_publishes_a_named_table(spark, data_dir):
     assert main(args) == 0
     assert spark.table("cli_queue_profile").count() == first > 0
     assert len(os.listdir(f"{location}/cli_queue_profile")) == 2
+
+
+
+def test_table_sample_job_takes_whole_source_rows(spark, data_dir):
+    from collections import Counter
+
+    from callfold import jobs as job_module
+
+    root = f"{data_dir}/sf0.01"
+    sample = job_module.table_sample_ingest(spark, root)
+    source = job_module.conform_types(spark, root)
+    assert sample.count() == min(1000, source.count())
+    assert [f.name for f in sample.schema.fields] == [f.name for f in source.schema.fields]
+    source_rows = Counter(tuple(r) for r in scan_table(spark, root, "bot_sessions").collect())
+    sampled_rows = Counter(tuple(r) for r in sample.collect())
+    assert all(n <= source_rows[row] for row, n in sampled_rows.items())
