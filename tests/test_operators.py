@@ -306,3 +306,19 @@ def test_table_sample_job_takes_whole_source_rows(spark, data_dir):
     source_rows = Counter(tuple(r) for r in scan_table(spark, root, "bot_sessions").collect())
     sampled_rows = Counter(tuple(r) for r in sample.collect())
     assert all(n <= source_rows[row] for row, n in sampled_rows.items())
+
+
+def test_failed_publish_leaves_the_previous_version_readable(spark):
+    from pyspark.errors import PySparkException
+
+    location = tempfile.mkdtemp(prefix="callfold-failed-publish-")
+    good = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "id int, v string")
+    publish_table(good, "resilient_table", location)
+    # A result that fails while it is being written, as a lost or broken task would.
+    failing = good.repartition(3).select("id", F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("v")).alias("v"))
+    with pytest.raises(PySparkException):
+        publish_table(failing, "resilient_table", location)
+    assert sorted(tuple(r) for r in spark.table("resilient_table").collect()) == [(i, f"v{i}") for i in range(5)]
+    with pytest.raises(PySparkException):
+        rewrite_table(spark, "resilient_table", lambda df: df.select("id", F.raise_error(F.lit("boom")).cast("string").alias("v")))
+    assert spark.table("resilient_table").count() == 5
