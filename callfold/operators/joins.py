@@ -1,9 +1,9 @@
 """Equi-joins of the contact-fact build.
 
 Dimensions are broadcast only after their row count and byte size have been
-checked against bounds; above them the join falls back to a shuffle join. Full outer joins keep
-NULL keys out of the shuffle: such rows can never match, so they are passed
-through beside the join instead of piling up in one task.
+checked against bounds; above them the join falls back to a shuffle join.
+Full outer joins keep NULL keys out of the shuffle: such rows can never match,
+so they are passed through beside the join instead of piling up in one task.
 
 A sort-merge full outer join holds all rows of one key from both sides in
 memory at once, so a key carried by a large share of the rows would exhaust a
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from callfold.functions.columns import array_element, trim_space
 from callfold.operators.shaping import union_padded
 
-
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
