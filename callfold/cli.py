@@ -52,6 +52,9 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--partition-by", nargs="*", default=[], help="output partition columns")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     parser.add_argument("--input-bytes", type=int, help="approximate input size, to size partitions")
+    parser.add_argument(
+        "--spark-ui", action="store_true", help="serve Spark's web UI (off by default; batch runs can keep event logs)"
+    )
     return parser.parse_args(argv)
 
 
@@ -86,7 +89,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         raise SystemExit(f"unknown or side-effecting job {args.job!r}; see --list")
     if not args.root or not (args.out or args.table):
         raise SystemExit("--root and one of --out or --table are required")
-    spark = SparkSession.builder.appName(f"callfold-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"callfold-{args.job}")
+    if not args.spark_ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     settings = dict(RECOMMENDED_CONF)
     if args.input_bytes:
         settings.update(sizing_conf(args.input_bytes))
