@@ -63,30 +63,36 @@ def segments_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agent_segments(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Inbound legs in the window from the allowed vendors, with handle time; repeats removed."""
     return segments.agent_segments(scan_table(spark, root, "segments"), _cfg(cfg))
 
 
 def enrich_segments(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Kept legs with the queue dimension's eleven attributes, matched on trimmed queue names."""
     cfg = _cfg(cfg)
     legs = segments.agent_segments(scan_table(spark, root, "segments"), cfg)
     return segments.enrich_segments(legs, scan_table(spark, root, "skill_dim"), cfg)
 
 
 def unmatched_queues(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Queues of kept legs that the queue dimension lacks, with leg and conversation counts."""
     cfg = _cfg(cfg)
     legs = segments.agent_segments(scan_table(spark, root, "segments"), cfg)
     return reports.unmatched_queues(segments.unmatched_legs(legs, scan_table(spark, root, "skill_dim"), cfg))
 
 
 def queue_handle_time_daily(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Per day and queue: kept legs, total handle time and distinct agents."""
     return reports.queue_handle_time_daily(segments.agent_segments(scan_table(spark, root, "segments"), _cfg(cfg)))
 
 
 def queue_profile(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Inbound legs per queue and vendor since the start date, with vendor family and language."""
     return reports.queue_profile(scan_table(spark, root, "segments"), _cfg(cfg))
 
 
 def queue_zones(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Busy queues of the queue profile with their reporting zone, largest first."""
     cfg = _cfg(cfg)
     return reports.queue_zones(reports.queue_profile(scan_table(spark, root, "segments"), cfg), cfg)
 
@@ -106,10 +112,12 @@ def _human(
 
 
 def human_conversations_v1(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """First build: one row per conversation of kept legs, lists longest first, market from any bot row."""
     return _human(spark, root, _cfg(cfg), "v1")
 
 
 def human_conversations_v2(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Second build: one row per conversation, market from daily bot rows, queue details as text."""
     return _human(spark, root, _cfg(cfg), "v2")
 
 
@@ -117,30 +125,37 @@ def human_conversations_v2(spark: SparkSession, root: str, cfg: FactConfig | Non
 
 
 def conversation_market_v1(spark: SparkSession, root: str) -> DataFrame:
+    """First build: one market code per conversation from all bot rows."""
     return bots.conversation_market(scan_table(spark, root, "bot_sessions"))
 
 
 def bot_daily_sessions_v2(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Second build: inbound bot rows in the window reduced to one per conversation and day."""
     return bots.bot_daily_sessions(scan_table(spark, root, "bot_sessions"), _cfg(cfg))
 
 
 def contained_sessions_v1(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """First build: raw inbound voice and messaging bot sessions handled wholly by the bot."""
     return bots.contained_sessions_v1(scan_table(spark, root, "bot_sessions"), _cfg(cfg))
 
 
 def contained_sessions_v2(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Second build: daily bot rollups whose flags say bot-only, on every channel."""
     return bots.contained_sessions_v2(bots.bot_daily_sessions(scan_table(spark, root, "bot_sessions"), _cfg(cfg)))
 
 
 def bot_containment_daily(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Per day: inbound bot rows, those contained by the bot, and their distinct conversations."""
     return reports.bot_containment_daily(scan_table(spark, root, "bot_sessions"), _cfg(cfg))
 
 
 def bot_market_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Conversations whose bot rows disagree on the market code."""
     return reports.bot_market_conflicts(scan_table(spark, root, "bot_sessions"))
 
 
 def load_audit(spark: SparkSession, root: str, year: int = 2026, month: int = 2) -> DataFrame:
+    """Load-completeness check of the bot sessions: all rows and rows in one calendar month."""
     return reports.load_audit(scan_table(spark, root, "bot_sessions"), "conversation_start_datetime", year, month)
 
 
@@ -157,24 +172,29 @@ def load_audit_stream(spark: SparkSession, root: str, year: int = 2026, month: i
 
 
 def eligible_claims_v1(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """First build: ticket records of 2024-2026 that pass the business rules, with their market."""
     return claims.eligible_claims(scan_table(spark, root, "claims"), _cfg(cfg), "v1")
 
 
 def eligible_claims_v2(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Second build: ticket records from the start date on that pass the business rules."""
     return claims.eligible_claims(scan_table(spark, root, "claims"), _cfg(cfg), "v2")
 
 
 def case_rollup_v1(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """First build: one contact row per eligible ticket."""
     cfg = _cfg(cfg)
     return claims.case_rollup(claims.eligible_claims(scan_table(spark, root, "claims"), cfg, "v1"), cfg)
 
 
 def case_rollup_v2(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Second build: one contact row per eligible ticket."""
     cfg = _cfg(cfg)
     return claims.case_rollup(claims.eligible_claims(scan_table(spark, root, "claims"), cfg, "v2"), cfg)
 
 
 def ticket_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticket's first and last record time, record count and latest non-NULL attributes."""
     return claims.ticket_latest_state(scan_table(spark, root, "claims"))
 
 
@@ -187,6 +207,7 @@ def ticket_reopen_rate(spark: SparkSession, root: str, cfg: FactConfig | None =
 
 
 def post_call_rollup(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Per conversation, the agents' post-call categories in agent order and the first agent's three."""
     return post_call.post_call_rollup(scan_table(spark, root, "post_call"), _cfg(cfg))
 
 
@@ -210,10 +231,12 @@ def _fact(spark: SparkSession, root: str, cfg: FactConfig, version: str) -> Data
 
 
 def contact_fact_v1(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """The first-build contact fact: calls, bot-only sessions and tickets with categories and market."""
     return _fact(spark, root, _cfg(cfg), "v1")
 
 
 def contact_fact_v2(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """The second-build contact fact."""
     return _fact(spark, root, _cfg(cfg), "v2")
 
 
@@ -227,18 +250,22 @@ def _unified(spark: SparkSession, root: str, cfg: FactConfig, version: str) -> D
 
 
 def unify_contacts_v1(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """First build: human conversations and bot-only sessions reconciled and labelled."""
     return _unified(spark, root, _cfg(cfg), "v1")
 
 
 def unify_contacts_v2(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Second build: human conversations and bot-only sessions reconciled and labelled."""
     return _unified(spark, root, _cfg(cfg), "v2")
 
 
 def fact_daily_volume(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Daily contact counts of the second-build fact by channel, handling label and market."""
     return reports.fact_daily_volume(contact_fact_v2(spark, root, cfg))
 
 
 def fact_version_diff(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Conversation ids whose row counts differ between the two builds of the fact."""
     cfg = _cfg(cfg)
     sources = load_sources(spark, root, FACT_SOURCES)
     return reports.fact_version_diff(
@@ -247,6 +274,7 @@ def fact_version_diff(spark: SparkSession, root: str, cfg: FactConfig | None = N
 
 
 def post_call_orphans(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Post-call conversations whose categories attach to no contact of the second build."""
     cfg = _cfg(cfg)
     unified = _unified(spark, root, cfg, "v2")
     cases = claims.case_rollup(claims.eligible_claims(scan_table(spark, root, "claims"), cfg, "v2"), cfg)
@@ -259,22 +287,27 @@ def post_call_orphans(spark: SparkSession, root: str, cfg: FactConfig | None = N
 
 
 def skill_country_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Queue keys that repeat in the queue-country table and so multiply fact rows."""
     return reports.skill_country_conflicts(scan_table(spark, root, "skill_country"))
 
 
 def skill_dim_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Queue keys with conflicting rows in the queue dimension, which multiply legs."""
     return reports.skill_dim_conflicts(scan_table(spark, root, "skill_dim"))
 
 
 def channel_volume(spark: SparkSession, root: str, year: int = 2025, n: int = 10) -> DataFrame:
+    """Per channel in one year: record count and weighted volume, for at most `n` channels."""
     return reports.channel_volume(scan_table(spark, root, "volume_facts"), year, n)
 
 
 def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of every contact-centre source, to check that loads arrived."""
     return reports.source_row_counts(load_sources(spark, root, CONTACT_SOURCES))
 
 
 def source_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per calendar month of each dated source, to spot missing or partial loads."""
     return reports.source_monthly_counts(load_sources(spark, root, DATING_COLUMNS))
 
 
@@ -305,21 +338,26 @@ def query_to_table(spark: SparkSession, root: str, sql: str = QUEUE_VOLUME_SQL)
 
 
 def result_preview(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """Total count with the first and last `n` catalog entries in id order."""
     return preview_ends(scan_table(spark, root, "catalog_tables"), ["id"], n)
 
 
 def parsed_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The comma-separated tag text of catalog entries as tag lists."""
     return catalog.parsed_tags(scan_table(spark, root, "catalog_tables"))
 
 
 def tag_filter(spark: SparkSession, root: str, selected: tuple[str, ...] = REPORTING_TAGS) -> DataFrame:
+    """Catalog entries carrying at least one of the selected tags."""
     return catalog.tag_filter(scan_table(spark, root, "catalog_tables"), selected)
 
 
 def tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The sorted distinct tags of catalog entries, ranked from 1."""
     return catalog.sorted_tag_vocabulary(scan_table(spark, root, "catalog_tables"))
 
 
 def saved_query_tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The sorted distinct tags of saved queries, ranked from 1."""
     return catalog.sorted_tag_vocabulary(scan_table(spark, root, "saved_queries"))
 
