@@ -41,8 +41,13 @@ def stream_source(spark: SparkSession, source: str, schema: T.StructType) -> tup
     file is watched through its folder, filtered to that file's name.
     """
     path = source.rstrip("/")
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+    table = spark.read.schema(schema).parquet(path)
+    # One row names the file it came from, so the file list never has to reach Python;
+    # only an empty table falls back to listing its files.
+    first = table.select(F.input_file_name().alias("file")).limit(1).collect()
+    files = [first[0]["file"]] if first else table.inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1])
+    if single:
         folder, _, name = path.rpartition("/")
         return folder or "/", name
     return path, None
