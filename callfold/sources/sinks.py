@@ -36,6 +36,19 @@ def default_location(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/tables"
 
 
+def _check_replaceable(spark: SparkSession, name: str) -> None:
+    """Refuse to replace a name held by a managed table or a view.
+
+    Published tables are external (their files live in version folders), so
+    replacing one only moves the name. Dropping a managed table would delete
+    files this library did not write.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is a {kind.lower()} table or view; refusing to replace it")
+
+
 def publish_table(
     df: DataFrame,
     name: str,
@@ -49,8 +62,11 @@ def publish_table(
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _check_replaceable(spark, name)
     writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+    if spark.catalog.tableExists(name):
+        # The table is external (checked above): dropping it forgets the name, no files are removed.
+        spark.sql(f"DROP TABLE {_quoted(name)}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {_quoted(name)}")

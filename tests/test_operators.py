@@ -322,3 +322,13 @@ def test_failed_publish_leaves_the_previous_version_readable(spark):
     with pytest.raises(PySparkException):
         rewrite_table(spark, "resilient_table", lambda df: df.select("id", F.raise_error(F.lit("boom")).cast("string").alias("v")))
     assert spark.table("resilient_table").count() == 5
+
+
+def test_publish_refuses_to_replace_a_managed_table(spark):
+    location = tempfile.mkdtemp(prefix="callfold-managed-")
+    rows = spark.createDataFrame([(1,)], "id int")
+    rows.write.mode("overwrite").saveAsTable("someone_elses_table")
+    with pytest.raises(ValueError):
+        publish_table(rows, "someone_elses_table", location)
+    assert spark.table("someone_elses_table").count() == 1
+    spark.sql("DROP TABLE someone_elses_table")
