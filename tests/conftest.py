@@ -10,7 +10,7 @@ from tests.rows import DuckTables
 @pytest.fixture(scope="session")
 def spark():
     shared = tempfile.mkdtemp(prefix="callfold-test-")
-    session = local_session("callfold-tests", shuffle_partitions=8, **{"spark.checkpoint.dir": shared})
+    session = local_session("callfold-tests", shuffle_partitions=8, **{"spark.checkpoint.dir": shared, "spark.sql.warehouse.dir": f"{shared}/warehouse"})
     yield session
     session.stop()
 
