@@ -332,3 +332,22 @@ def test_publish_refuses_to_replace_a_managed_table(spark):
         publish_table(rows, "someone_elses_table", location)
     assert spark.table("someone_elses_table").count() == 1
     spark.sql("DROP TABLE someone_elses_table")
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_reconcile_outer_matches_a_brute_force_full_join(spark, seed):
+    rng = random.Random(seed)
+    keys = ["a", "b", "c", "d", None]
+    left_rows = [(rng.choice(keys), i) for i in range(rng.randint(0, 25))]
+    right_rows = [(rng.choice(keys), 100 + i) for i in range(rng.randint(0, 25))]
+    left = spark.createDataFrame(left_rows, "k string, lv int").repartition(rng.randint(1, 4))
+    right = spark.createDataFrame(right_rows, "k string, rv int").repartition(rng.randint(1, 4))
+    got = [(r["k"], r["lv"], r["rv"], r["side"]) for r in reconcile_outer(left, right, "k", label="side").collect()]
+    expected = []
+    for lk, lv in left_rows:
+        hits = [rv for rk, rv in right_rows if lk is not None and rk == lk]
+        expected += [(lk, lv, rv, "both") for rv in hits] or [(lk, lv, None, "right" if lk is None else "left")]
+    for rk, rv in right_rows:
+        if rk is None or rk not in {lk for lk, _ in left_rows if lk is not None}:
+            expected.append((rk, None, rv, "right"))
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
