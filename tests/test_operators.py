@@ -351,3 +351,11 @@ def test_reconcile_outer_matches_a_brute_force_full_join(spark, seed):
         if rk is None or rk not in {lk for lk, _ in left_rows if lk is not None}:
             expected.append((rk, None, rv, "right"))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_stream_source_of_an_empty_folder(spark):
+    from callfold.streaming.load_audit import stream_source
+
+    base = tempfile.mkdtemp(prefix="callfold-empty-")
+    b.bot_sessions(spark).write.parquet(f"{base}/landing")
+    assert stream_source(spark, f"{base}/landing", BOT_SESSIONS) == (f"{base}/landing", None)
