@@ -65,13 +65,13 @@ class ByteBpe:
         none = n << 40
         found = [ranks.get(piece[i : i + 2]) for i in range(n - 1)]
         leaves = [none if rank is None else rank * n + i for i, rank in enumerate(found)] + [none]
-        tree = [leaves]
-        while len(tree[-1]) > 1:
-            below = tree[-1]
-            tree.append([min(below[i : i + FAN_OUT]) for i in range(0, len(below), FAN_OUT)])
-        root = tree[-1]
-        while root[0] != none:
-            at = root[0] % n
+        upper, below = [], leaves  # the levels between the leaves and the root
+        while len(below) > FAN_OUT:
+            below = [min(below[i : i + FAN_OUT]) for i in range(0, len(below), FAN_OUT)]
+            upper.append(below)
+        root = min(below)
+        while root != none:
+            at = root % n
             gone = after[at]
             end = after[at] = after[gone]
             before[end] = at
@@ -84,13 +84,14 @@ class ByteBpe:
                 rank = ranks.get(piece[left:end])
                 leaves[left] = none if rank is None else rank * n + left
             below = leaves
-            for level in tree[1:]:
+            for level in upper:
                 left, at, gone = left // FAN_OUT, at // FAN_OUT, gone // FAN_OUT
                 level[gone] = min(below[gone * FAN_OUT : (gone + 1) * FAN_OUT])
                 if left != gone:
                     level[left] = min(below[left * FAN_OUT : (left + 1) * FAN_OUT])
                     level[at] = min(below[at * FAN_OUT : (at + 1) * FAN_OUT])
                 below = level
+            root = min(below)
 
         ids, start = [], 0
         while start < n:

@@ -1,7 +1,8 @@
 """A bounded table of encoded text pieces, shared by the tokenizing operators.
 
 Words repeat, so a task encodes each distinct piece of text once and looks the rest up. The table
-lives in the Python worker and is emptied when it reaches its limit; that costs time, never results.
+lives in the Python worker and forgets rare pieces when it reaches its limit; that costs time, never
+results.
 """
 
 from __future__ import annotations
@@ -15,21 +16,25 @@ import pyarrow as pa
 class PieceTable:
     """Encodes texts given as lists of pieces; `encode_many` turns distinct pieces into bytes objects."""
 
-    def __init__(self, encode_many: Callable[[Sequence[str]], Iterable[bytes]], limit: int = 400_000):
+    def __init__(self, encode_many: Callable[[Sequence[str]], Iterable[bytes]], limit: int = 200_000):
         self._encode_many = encode_many
         self._limit = limit
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode_batch(self, texts: Iterable[Sequence[str]]) -> list[bytes]:
         """The encoded pieces of each text, joined."""
         out = []
         for pieces in texts:
             distinct = set(pieces)
-            new = list(distinct.difference(self._known))
+            new = distinct.difference(self._known)
+            if len(self._known) + len(new) > self._limit:
+                # Pieces that come again soon are taken over from the older table, the others forgotten.
+                self._known, self._older, new = {}, self._known, distinct
             if new:
-                if len(self._known) + len(new) > self._limit:
-                    self._known.clear()
-                    new = list(distinct)
+                kept = {piece: self._older[piece] for piece in new if piece in self._older}
+                self._known.update(kept)
+                new = list(new.difference(kept))
                 self._known.update(zip(new, self._encode_many(new), strict=True))
             out.append(b"".join(map(self._known.__getitem__, pieces)))
         return out
