@@ -79,7 +79,7 @@ class FactConfig:
         ("SUPORTE%", "PT"),
         ("%BR", "PT"),
         ("%SSC", "ES"),
-        ("AIRLINE_HELPCENTER", "PT"),
+        (r"AIRLINE\_HELPCENTER", "PT"),
     )
     unknown_label: str = "S/I"
     # Queues left out of the queue profile: two LIKE patterns and six exact names.
@@ -97,10 +97,6 @@ class FactConfig:
     # Language of a busy queue that maps to the Brazilian zone.
     brazil_language: str = "PT"
 
-    # Dimensions are broadcast only when they hold at most this many rows and bytes.
-    max_broadcast_rows: int = 200_000
-    max_broadcast_bytes: int = 64 * 1024 * 1024
-
     def window_end(self) -> _dt.date:
         """The exclusive end of the history window."""
         return self.as_of if self.as_of is not None else utc_today()

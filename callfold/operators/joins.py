@@ -1,16 +1,9 @@
 """Equi-joins of the contact-fact build.
 
-Dimensions are broadcast only after their row count and byte size have been
-checked against bounds; above them the join falls back to a shuffle join.
-Full outer joins keep NULL keys out of the shuffle: such rows can never match,
-so they are passed through beside the join instead of piling up in one task.
-
-A sort-merge full outer join holds all rows of one key from both sides in
-memory at once, so a key carried by a large share of the rows would exhaust a
-task. The full outer join is therefore planned as a shuffled hash join that
-builds the side holding few rows per key (a rollup) into a per-partition hash
-table and streams the other side, whose repeated keys then pass through
-without being buffered.
+Joins are plain equi-joins: Spark broadcasts a side that is small enough and otherwise shuffles both.
+In the full outer join, rows of the repeating side without a key can never match, so they pass beside
+the shuffle instead of piling up in one task; equal rows of that side are counted before the join and
+repeated after it, so a key carried by many rows isn't buffered.
 """
 
 from __future__ import annotations
@@ -23,34 +16,11 @@ from pyspark.sql import functions as F
 from callfold.functions.columns import array_element, trim_space
 from callfold.operators.shaping import union_padded
 
-DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def _row_bytes() -> Column:
-    """An upper estimate of a row's size: the length of the row as JSON text (names and quotes included)."""
-    return F.coalesce(F.octet_length(F.to_json(F.struct("*"))), F.lit(0))
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """The dimension with a broadcast hint if it holds at most `max_rows` rows and `max_bytes` bytes.
-
-    Both are measured in one small job that reads at most ``max_rows + 1``
-    rows; a larger dimension is returned unchanged and joins by shuffle.
-    """
-    stats = dim.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes()).alias("bytes")
-    ).first()
-    small = stats["n"] <= max_rows and (stats["bytes"] or 0) <= max_bytes
-    return F.broadcast(dim) if small else dim
-
-
 def lookup_trimmed(
     df: DataFrame,
     dim: DataFrame,
     key: str,
     dim_key: str,
-    max_broadcast_rows: int,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left lookup with both keys stripped of edge white space; case-sensitive.
 
@@ -58,7 +28,6 @@ def lookup_trimmed(
     output, so the left key keeps its original spacing.
     """
     keyed = dim.withColumn(dim_key, trim_space(F.col(dim_key))).where(F.col(dim_key).isNotNull())
-    keyed = broadcast_if_small(keyed, max_broadcast_rows, max_broadcast_bytes)
     joined = df.join(keyed, trim_space(df[key]) == keyed[dim_key], "left")
     return joined.drop(keyed[dim_key])
 
@@ -73,14 +42,12 @@ def lookup_first_element(
     dim: DataFrame,
     array_col: str,
     dim_key: str,
-    max_broadcast_rows: int,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left lookup on the first element of a list; NULL or empty lists match nothing.
 
     Repeated dimension keys repeat the row, as a plain join does.
     """
-    keyed = broadcast_if_small(dim.where(F.col(dim_key).isNotNull()), max_broadcast_rows, max_broadcast_bytes)
+    keyed = dim.where(F.col(dim_key).isNotNull())
     joined = df.join(keyed, array_element(df[array_col], 0) == keyed[dim_key], "left")
     return joined.drop(keyed[dim_key])
 
@@ -92,7 +59,6 @@ def reconcile_outer(
     shared: Sequence[str] = (),
     label: str | None = None,
     labels: tuple[str, str, str] = ("left", "right", "both"),
-    build: str | None = "left",
 ) -> DataFrame:
     """Full outer join on `key` (any multiplicity on either side); shared columns prefer the left value.
 
@@ -101,8 +67,8 @@ def reconcile_outer(
     only, the right only or both. The label tests the key, so a left row with a
     NULL key is labelled right-only, as the contact labels require.
 
-    `build` names the side with few rows per key, which is hashed per
-    partition while the other side streams; ``None`` leaves the choice to Spark.
+    `left` is a rollup with few rows per key, and is read once. `right` may repeat rows and have many
+    without a key; its columns must be of types that can be grouped.
     """
     left_only, right_only, both = labels
     lk, rk = "__left_key", "__right_key"
@@ -111,16 +77,11 @@ def reconcile_outer(
     lsel = left.select(F.col(key).alias(lk), *[F.col(c).alias("__l_" + c) for c in lcols])
     rsel = right.select(F.col(key).alias(rk), *[F.col(c).alias("__r_" + c) for c in rcols])
 
-    keyed_left = lsel.where(F.col(lk).isNotNull())
-    keyed_right = rsel.where(F.col(rk).isNotNull())
-    if build == "left":
-        keyed_left = keyed_left.hint("shuffle_hash")
-    elif build == "right":
-        keyed_right = keyed_right.hint("shuffle_hash")
-    matched = keyed_left.join(keyed_right, F.col(lk) == F.col(rk), "full")
-    lonely_left = lsel.where(F.col(lk).isNull())
-    lonely_right = rsel.where(F.col(rk).isNull())
-    stacked = union_padded(matched, lonely_left, lonely_right)
+    counted = rsel.where(F.col(rk).isNotNull()).groupBy(*rsel.columns).agg(F.count(F.lit(1)).alias("__n"))
+    matched = lsel.join(counted, F.col(lk) == F.col(rk), "full")
+    copies = F.sequence(F.lit(1), F.coalesce(F.col("__n"), F.lit(1)).cast("int"))
+    repeated = matched.withColumn("__copy", F.explode(copies)).drop("__n", "__copy")
+    stacked = union_padded(repeated, rsel.where(F.col(rk).isNull()))
 
     out: list[Column] = [F.coalesce(F.col(lk), F.col(rk)).alias(key)]
     for c in shared:

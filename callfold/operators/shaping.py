@@ -5,11 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from callfold.session import ensure_checkpoint_dir
 
@@ -34,15 +31,15 @@ def _asc(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_first()
 
 
-def preview_ends(df: DataFrame, order_by: Sequence[str], n: int = 50) -> DataFrame:
+def preview_ends(df: DataFrame, order_by: Sequence[str], n: int = 50, total: int | None = None) -> DataFrame:
     """Total row count with the first and the last `n` rows in the given order.
 
     Each end is a top-n (constant memory per task); only these at most ``2n``
     rows are numbered. Output columns: ``part`` ('first' / 'last'), ``pos``
     (1-based, counted from the start of each part), ``total_records``, then the
-    input columns. Below ``2n`` rows the parts overlap.
+    input columns. Below ``2n`` rows the parts overlap. Pass `total` if the row count is known.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     asc = [_asc(c) for c in order_by]
     desc = [_desc(c) for c in order_by]
     head = df.orderBy(*asc).limit(n)
@@ -64,30 +61,15 @@ def union_padded(*dfs: DataFrame) -> DataFrame:
 def number_in_order(df: DataFrame, order_col: str, pos_col: str = "pos") -> DataFrame:
     """Number rows 1, 2, ... in ascending order of `order_col`, without funnelling them into one task.
 
-    The rows are range-partitioned and sorted, the result is checkpointed so
-    the partitioning is fixed, per-partition counts (one small row per
-    partition) give each partition its starting offset, and a vectorised pass
-    adds the positions partition by partition.
+    The rows are range-partitioned, and each keeps the number of its partition in a checkpoint. One
+    count per partition gives every partition its first position; within it, rows are numbered in order.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.repartitionByRange(F.col(order_col).asc_nulls_first()).sortWithinPartitions(
-        F.col(order_col).asc_nulls_first()
-    )
-    fixed = ordered.checkpoint(eager=True)
-    counts = dict(fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    offsets: dict[int, int] = {}
-    running = 0
-    for p in range(fixed.rdd.getNumPartitions()):
-        offsets[p] = running
-        running += counts.get(p, 0)
-
-    def add_positions(batches):
-        start = offsets[TaskContext.get().partitionId()]
-        for batch in batches:
-            n = batch.num_rows
-            positions = pa.array(range(start + 1, start + 1 + n), type=pa.int32())
-            start += n
-            yield pa.RecordBatch.from_arrays([positions, *batch.columns], names=[pos_col, *batch.schema.names])
-
-    schema = T.StructType([T.StructField(pos_col, T.IntegerType(), False), *fixed.schema.fields])
-    return fixed.mapInArrow(add_positions, schema)
+    order = F.col(order_col).asc_nulls_first()
+    placed = df.repartitionByRange(order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))  # one row per partition
+    starts = counts.select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
+    within = F.row_number().over(Window.partitionBy("__part").orderBy(order))
+    numbered = placed.withColumn("__row", within).join(starts, "__part")
+    return numbered.select((F.col("__start") + F.col("__row")).cast("int").alias(pos_col), *df.columns)

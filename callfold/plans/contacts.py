@@ -167,9 +167,7 @@ def assign_market(contacts: DataFrame, skill_country: DataFrame, version: str, c
     Repeated queue keys in the country table repeat the contact, as a plain join does.
     """
     countries = skill_country.select("sagg", "country")
-    joined = lookup_first_element(
-        contacts, countries, "skill_name", "sagg", cfg.max_broadcast_rows, cfg.max_broadcast_bytes
-    )
+    joined = lookup_first_element(contacts, countries, "skill_name", "sagg")
     code = F.col("market_code")
     missing = code.isNull() if version == "v1" else (code.isNull() | (code == F.lit("")))
     mercado = classify(

@@ -9,7 +9,6 @@ from callfold.config import FactConfig
 from callfold.functions.columns import empty_to_null, null_safe_sum, trim_space
 from callfold.operators.aggregates import dedup_rows, field_of, payload_of, sorted_records
 from callfold.operators.filters import date_window, exclude_regex, value_filter
-from callfold.operators.joins import broadcast_if_small
 from callfold.schemas import QUEUE_ATTRIBUTES, SKILL_LOOKUP_FIELDS
 
 LEG_COLUMNS = ("conversation_id", "call_date", "skill_name", "factory_name", "aht", "message_type", "bp_executive_num")
@@ -41,7 +40,8 @@ def agent_segments(segments: DataFrame, cfg: FactConfig) -> DataFrame:
         F.col("message_type"),
         F.col("agent_bp_number").alias("bp_executive_num"),
     )
-    return dedup_rows(projected)
+    # Equal legs share a conversation, so this one shuffle also serves the rollup per conversation.
+    return dedup_rows(projected.repartition("conversation_id"))
 
 
 def queue_dimension(skill_dim: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def enrich_segments(legs: DataFrame, skill_dim: DataFrame, cfg: FactConfig) -> D
     Unmatched legs get NULL attributes; dimension rows that differ in any
     attribute each give a row. The leg keeps its untrimmed queue name.
     """
-    dim = broadcast_if_small(queue_dimension(skill_dim), cfg.max_broadcast_rows, cfg.max_broadcast_bytes)
+    dim = queue_dimension(skill_dim)
     joined = legs.join(dim, trim_space(legs["skill_name"]) == dim["__queue_key"], "left")
     return joined.select(*LEG_COLUMNS, *LEG_ATTRIBUTES)
 
@@ -72,21 +72,16 @@ def unmatched_legs(legs: DataFrame, skill_dim: DataFrame, cfg: FactConfig) -> Da
     keys = skill_dim.select(trim_space(F.col("Nombre_de_Cola")).alias("__queue_key")).where(
         F.col("__queue_key").isNotNull()
     )
-    keys = broadcast_if_small(keys.distinct(), cfg.max_broadcast_rows, cfg.max_broadcast_bytes)
+    keys = keys.distinct()
     return legs.join(keys, trim_space(legs["skill_name"]) == keys["__queue_key"], "left_anti")
 
 
 def _leg_records():
     """Sorted per-conversation leg records: handle time descending, then every other field ascending."""
-    order = [
-        F.bitwise_not(F.col("aht")),  # descending handle time without overflow
-        F.col("skill_name"),
-        F.col("factory_name"),
-        F.col("bp_executive_num"),
-        *[F.col(a) for a in LEG_ATTRIBUTES],
-    ]
-    payload = {n: F.col(n) for n in ("skill_name", "factory_name", "aht", "bp_executive_num", *LEG_ATTRIBUTES)}
-    return sorted_records(order, payload)
+    descending = F.bitwise_not(F.col("aht"))  # without overflow
+    # Records sort by their fields in this order, so no field is stored a second time as a key.
+    fields = ("skill_name", "factory_name", "bp_executive_num", *LEG_ATTRIBUTES, "aht")
+    return sorted_records([descending], {n: F.col(n) for n in fields})
 
 
 def human_conversations(enriched: DataFrame, markets: DataFrame, version: str) -> DataFrame:

@@ -38,9 +38,7 @@ def sizing_conf(
     so a task's share fits in executor memory whatever the data size. The
     shuffle starts with enough partitions for the whole input (the largest
     shuffles carry about as much as is read); AQE then merges small ones and
-    splits skewed ones. One partition of the human-conversation rollup is held
-    in a hash table by the contact reconciliation, which this bound also keeps
-    small.
+    splits skewed ones.
     """
     target = max(1, int(target_partition_bytes))
     partitions = max(8, min(max_shuffle_partitions, -(-int(input_bytes) // target)))
@@ -83,6 +81,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     root = tempfile.mkdtemp(prefix="callfold-")
     spark.sparkContext.setCheckpointDir(root)
     return root

@@ -60,9 +60,7 @@ def conform_types(df: DataFrame, descriptor: Iterable[Mapping[str, str]] | Mappi
     Without a descriptor, the column's own Spark type is described by its
     nearest warehouse name, so nested values still land as JSON text.
     """
-    if descriptor is None:
-        return serialize_nested(df)
-    types = _descriptor_map(descriptor)
+    types = _descriptor_map(describe_schema(df.schema) if descriptor is None else descriptor)
     out = []
     for f in df.schema.fields:
         if f.name not in types:
@@ -71,9 +69,8 @@ def conform_types(df: DataFrame, descriptor: Iterable[Mapping[str, str]] | Mappi
         target = landing_type(types[f.name])
         c = F.col(f.name)
         if is_nested(f.dataType):
+            # Lists and records land as text, whatever type is declared for their elements.
             c = F.to_json(c, {"ignoreNullFields": "false"})
-            if not isinstance(target, T.StringType):
-                c = c.cast(target)
         elif f.dataType != target:
             c = c.cast(target)
         out.append(c.alias(f.name))

@@ -59,6 +59,9 @@ def publish_table(
     spark = df.sparkSession
     base = (location or default_location(spark)).rstrip("/")
     path = f"{base}/{name.replace('.', '/')}/version={new_run_tag()}"
+    if partition_by:
+        # Rows of a partition come together first, or every task would write a file for each of them.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -132,8 +135,8 @@ def query_to_table(
 ) -> QueryResult:
     """Run Spark SQL; store the whole result (nested values as text) and preview both ends.
 
-    The query runs once: the count and the preview are taken from the stored
-    table. Without a target the result is previewed directly.
+    With a target the query runs once: the count and the preview are taken from the stored table.
+    Without one, the count and each end of the preview run it.
     """
     result = spark.sql(sql)
     table = None
@@ -141,6 +144,5 @@ def query_to_table(
         table = publish_table(serialize_nested(result), target, location)
         result = read_published(spark, table)
     order = list(order_by) if order_by else list(result.columns)
-    preview = preview_ends(result, order, n)
     total = table.rows if table is not None else result.count()
-    return QueryResult(total, preview, table)
+    return QueryResult(total, preview_ends(result, order, n, total), table)

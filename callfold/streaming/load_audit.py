@@ -99,9 +99,16 @@ def start_load_audit_stream(
 
 
 def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest published counts (the newest epoch; one run of it if an epoch was retried)."""
-    published = spark.read.parquet(table)
-    latest = published.agg(F.max(F.struct("epoch", "run")).alias("m")).first()["m"]
-    return published.where((F.col("epoch") == latest["epoch"]) & (F.col("run") == latest["run"])).select(
-        "total_rows", "month_rows"
-    )
+    """The latest published counts (one run of the newest epoch); zeros if no file has arrived yet.
+
+    Epochs are told apart by their folders' names, so only the newest one is read.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in store.listStatus(path)] if store.exists(path) else []
+    epochs = [int(name.partition("=")[2]) for name in names if name.startswith("epoch=")]
+    if not epochs:
+        return spark.range(1).select(*[F.lit(0).cast("bigint").alias(c) for c in ("total_rows", "month_rows")])
+    published = spark.read.parquet(f"{table}/epoch={max(epochs)}")
+    latest = published.agg(F.max("run")).first()[0]
+    return published.where(F.col("run") == latest).select("total_rows", "month_rows")

@@ -347,3 +347,38 @@ def test_ticket_reopen_rate(spark):
         ("G1", month, 2, 1, 1),
         ("G2", month, 1, 1, 0),
     ]
+
+
+def test_daily_volume_and_version_difference_with_null_ids_and_repeated_country_keys(spark):
+    segs = [{"conversation_id": "c1"}, {"conversation_id": None}]
+    sources = b.sources(spark, segs=segs, countries=[{"sagg": "Q1", "country": "cl"}, {"sagg": "Q1", "country": "pe"}])
+    first, second = (contacts.contact_fact(sources, CFG, version) for version in ("v1", "v2"))
+    # Two countries for the queue give each of the two contacts a row of its own for either.
+    daily = reports.fact_daily_volume(second)
+    assert rows(daily, "mercado", "is_human", "contacts") == [
+        ("CL", "HUMAN", 1), ("CL", "NOT_HUMAN", 1), ("PE", "HUMAN", 1), ("PE", "NOT_HUMAN", 1),
+    ]
+    assert reports.fact_version_diff(first, second).count() == 0
+    missing = reports.fact_version_diff(first, second.where("conversation_id is not null"))
+    assert rows(missing, "conversation_id", "v1_rows", "v2_rows") == [(None, 2, 0)]
+
+
+def test_post_call_rows_without_a_contact_are_orphans(spark):
+    sources = b.sources(spark, segs=[{"conversation_id": "c1"}])
+    calls = [{"conversation_id": "c1"}, {"conversation_id": "lost"}, {"conversation_id": None}]
+    rollup = post_call.post_call_rollup(b.post_call(spark, *calls), CFG)
+    fact = contacts.contact_fact(sources, CFG, "v2")
+    assert rows(reports.post_call_orphans(rollup, fact), "conversation_id", "agents") == [("lost", 1)]
+
+
+def test_language_of_the_airline_helpcenter_needs_its_exact_name(spark):
+    segs = b.segments(spark, {"queue_name": "AIRLINE_HELPCENTER"}, {"queue_name": "AIRLINE-HELPCENTER"})
+    profile = reports.queue_profile(segs, CFG)
+    assert rows(profile, "queue_name", "idioma") == [("AIRLINE-HELPCENTER", "S/I"), ("AIRLINE_HELPCENTER", "PT")]
+
+
+def test_repeated_bot_rows_of_one_id_all_stay_in_the_first_build(spark):
+    bot = {"conversation_id": "c1", "channel_type": "voice", "is_voicebot": 1, "is_has_queue": 0}
+    sources = b.sources(spark, segs=[{"conversation_id": "c1"}], bots=[bot] * 50)
+    for version, expected in (("v1", 50), ("v2", 1)):
+        assert contacts.contact_fact(sources, CFG, version).count() == expected

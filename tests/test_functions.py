@@ -219,7 +219,7 @@ def test_lookups_match_brute_force(spark):
     dim = [("Q1 ", "a1"), ("Q1", "a1b"), ("\tQ2", "a2"), (None, "zz"), ("Q4", "a4")]
     left = spark.createDataFrame(legs, "id int, queue string")
     right = spark.createDataFrame(dim, "key string, attr string")
-    got = sorted((tuple(r) for r in lookup_trimmed(left, right, "queue", "key", 10).select("id", "queue", "attr").collect()), key=repr)
+    got = sorted((tuple(r) for r in lookup_trimmed(left, right, "queue", "key").select("id", "queue", "attr").collect()), key=repr)
     expected = []
     for i, q in legs:
         hits = [a for k, a in dim if k is not None and q is not None and unicode_strip(k) == unicode_strip(q)]
@@ -229,7 +229,7 @@ def test_lookups_match_brute_force(spark):
     lists = spark.createDataFrame([(1, ["Q1", "Q2"]), (2, []), (3, None), (4, ["Q4"]), (5, ["Q1 "])], "id int, skills array<string>")
     countries = spark.createDataFrame([("Q1", "br"), ("Q1", "cl"), ("Q4", None), (None, "xx")], "sagg string, country string")
     found = sorted(
-        (tuple(r) for r in lookup_first_element(lists, countries, "skills", "sagg", 10).select("id", "country").collect()),
+        (tuple(r) for r in lookup_first_element(lists, countries, "skills", "sagg").select("id", "country").collect()),
         key=repr,
     )
     assert found == sorted([(1, "br"), (1, "cl"), (2, None), (3, None), (4, None), (5, None)], key=repr)

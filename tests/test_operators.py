@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callfold import jobs
 from callfold.functions.columns import parse_tags, seconds_between, split_token, trim_space, whole_seconds
 from callfold.operators.filters import calendar_filter, filter_any_tag, project_replace, rule_with_exception
 from callfold.operators.joins import reconcile_outer
@@ -31,6 +32,32 @@ def test_number_in_order_matches_sorted_positions(spark):
     assert sorted(got) == expected
 
 
+def test_positions_hold_when_partitions_are_merged_afterwards(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else so few rows share one partition
+    try:
+        numbered = number_in_order(spark.range(500).select(F.format_string("%04d", "id").alias("tag")), "tag")
+        assert numbered.rdd.getNumPartitions() > 1
+        got = [(r["pos"], r["tag"]) for r in numbered.coalesce(1).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted(got) == [(i + 1, f"{i:04d}") for i in range(500)]
+
+
+def test_lists_of_integers_land_as_text(spark):
+    df = spark.createDataFrame([(1, [1, 2]), (2, None)], "id int, marks array<int>")
+    described = conform_types(df, [{"name": "id", "type": "INTEGER"}, {"name": "marks", "type": "INTEGER"}])
+    assert [r["marks"] for r in described.orderBy("id").collect()] == ["[1,2]", None]
+    assert dict(conform_types(df).dtypes) == {"id": "bigint", "marks": "string"}
+
+
+def test_partitioned_publish_writes_about_one_file_per_date(spark, data_dir):
+    fact = jobs.contact_fact_v2(spark, f"{data_dir}/sf0.001")
+    table = publish_table(fact, "fact_by_date", partition_by=["call_date"])
+    days = fact.select("call_date").distinct().count()
+    assert table.rows == fact.count() and len(spark.read.parquet(table.path).inputFiles()) <= 1.1 * days + 1
+
+
 def test_number_in_order_on_empty_input(spark):
     df = spark.createDataFrame([], "tag string")
     assert number_in_order(df, "tag").count() == 0
@@ -105,13 +132,11 @@ def test_reconcile_outer_keeps_null_keys_apart(spark):
     )
 
 
-def test_reconcile_outer_streams_a_hot_right_key(spark):
+def test_reconcile_outer_repeats_a_hot_right_key(spark):
     left = spark.createDataFrame([(f"k{i}", i) for i in range(20)] + [(None, -1)], "k string, lv int")
     right_rows = [("k0", 7)] * 500 + [(f"k{i}", i) for i in range(15, 30)] + [(None, 99)] * 40
     right = spark.createDataFrame(right_rows, "k string, rv int").repartition(5)
     out = reconcile_outer(left, right, "k", label="side")
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "ShuffledHashJoin" in plan and "BuildLeft" in plan and "SortMergeJoin" not in plan
     expected = []
     left_rows = [(f"k{i}", i) for i in range(20)] + [(None, -1)]
     for rk, rv in right_rows:
@@ -359,3 +384,8 @@ def test_stream_source_of_an_empty_folder(spark):
     base = tempfile.mkdtemp(prefix="callfold-empty-")
     b.bot_sessions(spark).write.parquet(f"{base}/landing")
     assert stream_source(spark, f"{base}/landing", BOT_SESSIONS) == (f"{base}/landing", None)
+
+
+def test_running_counts_are_zero_before_any_file(spark):
+    locations = stream_locations(spark, tempfile.mkdtemp(prefix="landing-"), "nothing-yet")
+    assert [tuple(r) for r in read_running_counts(spark, locations.table).collect()] == [(0, 0)]

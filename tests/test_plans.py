@@ -1,5 +1,5 @@
 """Physical plan shapes: no Python row functions, no cartesian products, pushed date windows,
-checked broadcasts of the small dimensions, and a full join that streams the bot rows."""
+one scan of the agent legs, and a full join that can spill."""
 
 import contextlib
 import io
@@ -98,35 +98,26 @@ def test_fact_plan_shape(spark, small, version):
     assert plan.count("BroadcastExchange") >= 2
 
 
-def test_dimensions_are_broadcast_only_within_the_bound(spark, small):
-    from dataclasses import replace
-
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        roomy = formatted_plan(jobs.enrich_segments(spark, small))
-        tight = formatted_plan(jobs.enrich_segments(spark, small, replace(DEFAULT_CONFIG, max_broadcast_rows=1)))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in roomy
-    assert "BroadcastHashJoin" not in tight and "SortMergeJoin" in tight
-
-
-def test_dimensions_are_broadcast_only_within_the_byte_bound(spark, small):
-    from dataclasses import replace
-
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize("version", ["v1", "v2"])
+def test_building_the_fact_reads_each_leg_once_and_runs_no_job(spark, small, version):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("plan-only", "building a plan")
     try:
-        tight = formatted_plan(jobs.enrich_segments(spark, small, replace(DEFAULT_CONFIG, max_broadcast_bytes=100)))
+        schemas = len(tracker.getJobIdsForGroup("plan-only"))
+        for name in ("segments", "bot_sessions", "claims", "post_call", "skill_dim", "skill_country"):
+            spark.read.parquet(f"{small}/{name}.parquet")
+        footers = len(tracker.getJobIdsForGroup("plan-only")) - schemas
+        fact = getattr(jobs, f"contact_fact_{version}")(spark, small)
+        # Reading a table's schema is a job of its own; nothing else runs before the fact is asked for.
+        assert len(tracker.getJobIdsForGroup("plan-only")) - schemas <= 3 * footers
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" not in tight and "SortMergeJoin" in tight
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    plan = formatted_plan(fact)
+    assert len(re.findall(r"Location: \w+ \[[^\]]*/segments\.parquet\]", plan)) == 1
 
 
-def test_full_join_builds_the_rollup_side(spark, small):
+def test_full_join_can_spill(spark, small):
     for version in ("v1", "v2"):
-        df = getattr(jobs, f"unify_contacts_{version}")(spark, small)
-        physical = df._jdf.queryExecution().executedPlan().toString()
-        assert re.search(r"ShuffledHashJoin .*FullOuter, BuildLeft", physical), version
-        assert "SortMergeJoin" not in physical or "FullOuter" not in physical
+        physical = getattr(jobs, f"unify_contacts_{version}")(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" not in physical, version
+        assert re.search(r"SortMergeJoin .*FullOuter", physical), version
