@@ -49,6 +49,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self._never = max(ranks.values()) + 1  # the rank of pairs that don't merge
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         split, self._words_of = regex.compile(SPLIT_PATTERN).findall, re.compile(WORD_PATTERN).findall
         pieces = PieceTable(lambda new: [array("i", self.merge(piece.encode())).tobytes() for piece in new])
@@ -56,33 +57,34 @@ class ByteBpe:
 
     def merge(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
-        ranks, n = self.ranks, len(piece)
+        ranks, rank_of, n = self.ranks, self.ranks.get, len(piece)
         if piece in ranks:
             return [ranks[piece]]
         after = list(range(1, n + 2))  # where the token that starts here ends
         before = list(range(-1, n))  # where the token on the left starts
         # A node holds rank * n + position, so the smallest value is the leftmost smallest rank.
-        none = n << 40
-        found = [ranks.get(piece[i : i + 2]) for i in range(n - 1)]
-        leaves = [none if rank is None else rank * n + i for i, rank in enumerate(found)] + [none]
+        never = self._never
+        none = never * n
+        leaves = [rank_of(piece[i : i + 2], never) * n + i for i in range(n - 1)]
+        leaves.append(none)
         upper, below = [], leaves  # the levels between the leaves and the root
         while len(below) > FAN_OUT:
             below = [min(below[i : i + FAN_OUT]) for i in range(0, len(below), FAN_OUT)]
             upper.append(below)
         root = min(below)
-        while root != none:
-            at = root % n
+        while root < none:
+            at = left = root % n
             gone = after[at]
             end = after[at] = after[gone]
-            before[end] = at
-            rank = ranks.get(piece[at : after[end]]) if end < n else None
-            leaves[at] = none if rank is None else rank * n + at
             leaves[gone] = none
-            left = at
+            if end < n:
+                before[end] = at
+                leaves[at] = rank_of(piece[at : after[end]], never) * n + at
+            else:
+                leaves[at] = none
             if at:
                 left = before[at]
-                rank = ranks.get(piece[left:end])
-                leaves[left] = none if rank is None else rank * n + left
+                leaves[left] = rank_of(piece[left:end], never) * n + left
             below = leaves
             for level in upper:
                 left, at, gone = left // FAN_OUT, at // FAN_OUT, gone // FAN_OUT
@@ -125,7 +127,8 @@ def token_ids(text: Column, ranks_path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(ranks_path)
         for batch in batches:
-            yield list_column([ids for texts in groups_of(batch) for ids in bpe.encode_batch(texts)])
+            for texts in groups_of(batch):
+                yield list_column(bpe.encode_batch(texts))
 
     return encode(text)
 
@@ -137,7 +140,8 @@ def token_bytes(ids: Column, ranks_path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(ranks_path)
         for batch in batches:
-            yield pa.array([bpe.decode(row.as_py()) for row in batch], pa.binary())
+            rows = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else None for row in batch)
+            yield pa.array([bpe.decode(row) for row in rows], pa.binary())
 
     return decode(ids)
 
