@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Collection, Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
@@ -134,9 +135,21 @@ class FrameReader:
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_path: str) -> PieceTable:
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    return PieceTable(
-        lambda words: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
-    )
+
+    def encode(parts: Sequence[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)  # without offsets into the text
+        return [array("I", one.ids).tobytes() for one in found]
+
+    parts = PieceTable(encode)
+    return PieceTable(lambda words: parts.encode_batch(map(_parts, words)))
+
+
+def _parts(word: str) -> list[str]:
+    """A word and the stops after it: the tokenizer never joins letters and signs, and ignores case."""
+    letters = word.rstrip(".,!?;:")
+    if letters.isascii() and letters.isalpha():
+        return [letters.lower(), word[len(letters) :]] if len(letters) < len(word) else [letters.lower()]
+    return [word]
 
 
 def encode_words(texts: Sequence[str], tokenizer_path: str) -> list[bytes]:
