@@ -30,12 +30,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Children of a node of the segment tree. Wide nodes make a short word's tree one level high.
 FAN_OUT = 16
 
-#: The characters that the pattern's \s stands for: those with Unicode's White_Space property.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
-#: White space with the word after it. No match of the split pattern goes on from a word into white
-#: space, so a text can be cut here first; words repeat, and the slower pattern sees each one once.
-WORD_PATTERN = f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+#: Texts of ASCII and the letters of Latin-1, and the split pattern for them alone. Python's own
+#: patterns know no classes like \p{L}, but are faster.
+PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*").fullmatch
+SPLIT_PLAIN = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÖØ-öø-ÿ0-9]+|\s+(?!\S)|\s+"
+).findall
+SPLIT = regex.compile(SPLIT_PATTERN).findall
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,9 +52,7 @@ class ByteBpe:
         self.ranks = ranks
         self._never = max(ranks.values()) + 1  # the rank of pairs that don't merge
         self.token_bytes = {rank: token for token, rank in ranks.items()}
-        split, self._words_of = regex.compile(SPLIT_PATTERN).findall, re.compile(WORD_PATTERN).findall
-        pieces = PieceTable(lambda new: [array("i", self.merge(piece.encode())).tobytes() for piece in new])
-        self._words = PieceTable(lambda new: pieces.encode_batch(map(split, new)))
+        self._pieces = PieceTable(lambda new: [array("i", self.merge(piece.encode())).tobytes() for piece in new])
 
     def merge(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
@@ -103,7 +102,7 @@ class ByteBpe:
 
     def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids (as int32 bytes) of whole texts."""
-        return self._words.encode_batch(map(self._words_of, texts))
+        return self._pieces.encode_batch((SPLIT_PLAIN if PLAIN(text) else SPLIT)(text) for text in texts)
 
     def decode(self, ids: Sequence[int | None] | None) -> bytes | None:
         """The bytes of a list of ids; None for None and for lists with an id that isn't in the vocabulary."""

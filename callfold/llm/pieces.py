@@ -8,6 +8,7 @@ results.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +24,23 @@ class PieceTable:
         self._older: dict[str, bytes] = {}
 
     def encode_batch(self, texts: Iterable[Sequence[str]]) -> list[bytes]:
-        """The encoded pieces of each text, joined."""
-        out = []
-        for pieces in texts:
-            distinct = set(pieces)
-            new = distinct.difference(self._known)
-            if len(self._known) + len(new) > self._limit:
-                # Pieces that come again soon are taken over from the older table, the others forgotten.
-                self._known, self._older, new = {}, self._known, distinct
-            if new:
-                kept = {piece: self._older[piece] for piece in new if piece in self._older}
-                self._known.update(kept)
-                new = list(new.difference(kept))
-                self._known.update(zip(new, self._encode_many(new), strict=True))
-            out.append(b"".join(map(self._known.__getitem__, pieces)))
-        return out
-
-
-def groups_of(array: pa.Array, max_bytes: int = 4_000_000) -> Iterable[list[str]]:
+        """The encoded pieces of each text, joined. All new pieces of the batch are encoded in one call."""
+        texts = list(texts)
+        distinct = set(chain.from_iterable(texts))
+        new = distinct.difference(self._known)
+        if len(self._known) + len(new) > self._limit:
+            # Pieces that come again soon are taken over from the older table, the others forgotten.
+            self._known, self._older, new = {}, self._known, distinct
+        if new:
+            kept = {piece: self._older[piece] for piece in new if piece in self._older}
+            self._known.update(kept)
+            new = list(new.difference(kept))
+            self._known.update(zip(new, self._encode_many(new), strict=True))
+        known = self._known.__getitem__
+        return [b"".join(map(known, pieces)) for pieces in texts]
+
+
+def groups_of(array: pa.Array, max_bytes: int = 1_000_000) -> Iterable[list[str]]:
     """The texts of a string column (null: empty) in groups of about `max_bytes`, never splitting a text."""
     group: list[str] = []
     size = 0
