@@ -14,6 +14,8 @@ tasks that succeeded, so a repeated task leaves a stray file but never wrong or
 
 from __future__ import annotations
 
+import json
+import os
 import re
 import struct
 import uuid
@@ -30,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 from xxhash import xxh64_intdigest
 
 from callfold.llm.pieces import PieceTable, groups_of
@@ -44,7 +47,29 @@ SKIPPABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 NO_ID = -(1 << 63)
 
 #: The white space at which texts are cut before encoding; the tokenizer drops it and never joins over it.
-WORDS = re.compile(r"[^\t-\r ]+")
+WORDS = re.compile(r"[^\t-\r ]+").findall
+
+#: How tokenizers of this kind cut texts: into letters, single digits and signs, in lower case.
+LETTERS_OR_SIGNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": LETTERS_OR_SIGNS}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+
+#: Texts of ASCII and the letters of Latin-1, and `LETTERS_OR_SIGNS` for them in lower case.
+PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*").fullmatch
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+").findall
 
 
 def _checksum(data: bytes) -> int:
@@ -132,29 +157,61 @@ class FrameReader:
             yield None if self.doc_ids[i] == NO_ID else int(self.doc_ids[i]), start, data
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_path: str) -> PieceTable:
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-
-    def encode(parts: Sequence[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)  # without offsets into the text
-        return [array("I", one.ids).tobytes() for one in found]
-
-    parts = PieceTable(encode)
-    return PieceTable(lambda words: parts.encode_batch(map(_parts, words)))
+class WordEncoder:
+    """Encodes texts with the tokenizers library, each distinct part of a text once.
 
+    If the tokenizer ignores case and cuts texts by `LETTERS_OR_SIGNS`, words of ASCII and Latin
+    letters are cut and put in lower case here, and only the merging is left to the library. All
+    other words, and those with one of the tokenizer's added tokens, go to it as they are.
+    """
 
-def _parts(word: str) -> list[str]:
-    """A word and the stops after it: the tokenizer never joins letters and signs, and ignores case."""
-    letters = word.rstrip(".,!?;:")
-    if letters.isascii() and letters.isalpha():
-        return [letters.lower(), word[len(letters) :]] if len(letters) < len(word) else [letters.lower()]
-    return [word]
+    def __init__(self, tokenizer_path: str):
+        # Spark runs a task on every core already; the library's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        with open(tokenizer_path, "rb") as file:
+            rules = json.load(file)
+        self._added = [token["content"] for token in rules["added_tokens"]]
+        self._cuts = (rules["normalizer"], rules["pre_tokenizer"]) == (NORMALIZER, PRE_TOKENIZER)
+        # An added token that looks like a part would be taken for one.
+        self._cuts = self._cuts and not any(PARTS(token) == [token] for token in self._added)
+        self._table = PieceTable(self._encode_new)
+
+    def _is_plain(self, text: str) -> bool:
+        return self._cuts and PLAIN(text) is not None and not any(token in text for token in self._added)
+
+    def _parts(self, text: str) -> list[str]:
+        if self._is_plain(text):
+            return PARTS(text.lower())
+        parts = []
+        for word in WORDS(text):
+            if self._is_plain(word):
+                parts += PARTS(word.lower())
+            else:
+                parts.append(word)
+        return parts
+
+    def _encode_new(self, parts: Sequence[str]) -> list[bytes]:
+        ids = {}
+        plain = {part for part in parts if self._is_plain(part)}
+        for tokenizer, some in (self._merger, list(plain)), (self._tokenizer, [p for p in parts if p not in plain]):
+            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)  # without offsets into the text
+            ids.update((part, array("I", one.ids).tobytes()) for part, one in zip(some, found, strict=True))
+        return [ids[part] for part in parts]
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """Token ids (as unsigned 32-bit numbers) of whole texts."""
+        return self._table.encode_batch(map(self._parts, texts))
+
+
+_encoder = lru_cache(maxsize=2)(WordEncoder)
 
 
 def encode_words(texts: Sequence[str], tokenizer_path: str) -> list[bytes]:
     """Token ids (as unsigned 32-bit numbers) of whole texts, each distinct word encoded once."""
-    return _encoder(tokenizer_path).encode_batch(map(WORDS.findall, texts))
+    return _encoder(tokenizer_path).encode(texts)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
