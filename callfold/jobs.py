@@ -8,15 +8,16 @@ write under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callfold.config import DEFAULT_CONFIG, FactConfig
-from callfold.operators.shaping import preview_ends
+from callfold.operators.shaping import preview_ends, union_padded
 from callfold.plans import bots, catalog, claims, contacts, post_call, reports, segments
 from callfold.schemas import BOT_SESSIONS, CONTACT_SOURCES, DATING_COLUMNS
 from callfold.sources.landing import conform_types as conform_to_landing
 from callfold.sources.landing import serialize_nested as nested_to_text
 from callfold.sources.sinks import query_to_table as store_query_result
-from callfold.sources.sinks import read_published, sample_ingest
+from callfold.sources.sinks import publish_table, read_published, rewrite_table, sample_ingest
 from callfold.sources.tables import load_sources, scan_table, table_path
 from callfold.streaming.load_audit import read_running_counts, start_load_audit_stream
 
@@ -261,7 +262,7 @@ def unify_contacts_v2(spark: SparkSession, root: str, cfg: FactConfig | None = N
 
 def fact_daily_volume(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
     """Daily contact counts of the second-build fact by channel, handling label and market."""
-    return reports.fact_daily_volume(contact_fact_v2(spark, root, cfg))
+    return reports.fact_daily_volume(contacts.contact_list(load_sources(spark, root, FACT_SOURCES), _cfg(cfg), "v2"))
 
 
 def fact_version_diff(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
@@ -269,18 +270,40 @@ def fact_version_diff(spark: SparkSession, root: str, cfg: FactConfig | None = N
     cfg = _cfg(cfg)
     sources = load_sources(spark, root, FACT_SOURCES)
     return reports.fact_version_diff(
-        contacts.contact_fact(sources, cfg, "v1"), contacts.contact_fact(sources, cfg, "v2")
+        contacts.contact_list(sources, cfg, "v1"), contacts.contact_list(sources, cfg, "v2")
     )
 
 
 def post_call_orphans(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
     """Post-call conversations whose categories attach to no contact of the second build."""
     cfg = _cfg(cfg)
-    unified = _unified(spark, root, cfg, "v2")
-    cases = claims.case_rollup(claims.eligible_claims(scan_table(spark, root, "claims"), cfg, "v2"), cfg)
-    stacked = contacts.stacked_contacts(unified, cases, "v2")
-    pca = post_call.post_call_rollup(scan_table(spark, root, "post_call"), cfg)
-    return reports.post_call_orphans(pca, stacked)
+    legs = segments.kept_legs(scan_table(spark, root, "segments"), cfg)
+    sessions = bots.contained_sessions_v2(bots.bot_daily_sessions(scan_table(spark, root, "bot_sessions"), cfg))
+    tickets = claims.eligible_claims(scan_table(spark, root, "claims"), cfg, "v2")
+    ids = [legs.select("conversation_id"), sessions.select("conversation_id")]
+    ids.append(tickets.select(F.col("ticket_id").cast("string").alias("conversation_id")))
+    return reports.post_call_orphans(scan_table(spark, root, "post_call"), union_padded(*ids), cfg)
+
+
+def stored_market_rewrite(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Store contacts, replace the table by a query over itself that adds the market, then fill missing codes."""
+    cfg = _cfg(cfg)
+    name = "conversation_markets"
+    markets = bots.conversation_market(scan_table(spark, root, "bot_sessions"))
+    publish_table(contacts.longest_queues(agent_segments(spark, root, cfg), markets), name)
+    countries = scan_table(spark, root, "skill_country")
+    rewrite_table(spark, name, lambda stored: contacts.with_reporting_market(stored, countries, cfg))
+    return read_published(spark, rewrite_table(spark, name, contacts.backfill_market))
+
+
+def bot_recontact_rate(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Per month, how often customers come back within a week after bot-only and other bot contacts."""
+    return bots.recontact_rate(scan_table(spark, root, "bot_sessions"), _cfg(cfg))
+
+
+def ticket_backlog_daily(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Per day and support group, the tickets still open at the end of the day and their mean age."""
+    return claims.ticket_backlog_daily(scan_table(spark, root, "claims"), _cfg(cfg))
 
 
 # --- dimensions and load checks ---------------------------------------------------------

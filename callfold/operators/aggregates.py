@@ -39,6 +39,13 @@ def sorted_records(order: Sequence[Column], payload: Mapping[str, Column]) -> Co
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
+def first_record(order: Sequence[Column], payload: Mapping[str, Column]) -> Column:
+    """Aggregate: the list of `sorted_records` cut to its first record; its size doesn't grow with the group."""
+    fields = [c.alias(f"__k{i}") for i, c in enumerate(order)]
+    fields += [v.alias(k) for k, v in payload.items()]
+    return F.array(F.min(F.struct(*fields)))
+
+
 def payload_of(records: Column, names: Sequence[str], casts: Mapping[str, str] | None = None) -> Column:
     """Project the sorted records of `sorted_records` onto some payload fields."""
     casts = casts or {}

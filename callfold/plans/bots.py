@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfold.config import FactConfig
@@ -97,3 +97,30 @@ def contained_sessions_v2(daily: DataFrame) -> DataFrame:
         _bot_channel().alias("channel_type"),
         F.col("category_voicebot_typification").alias("cat_bot"),
     )
+
+
+def recontact_rate(bot_sessions: DataFrame, cfg: FactConfig, days: int = 7) -> DataFrame:
+    """Per month and containment: how many bot contacts the same customer follows up within `days` days.
+
+    A contact is one customer's conversation, dated by its first session; it is contained if the bot
+    handled every session alone. The next later contact is either on the same day or the first one of
+    the customer's next active day, so customers are compared day by day and none needs one task for
+    all of their contacts.
+    """
+    rows = _inbound_in_window(bot_sessions, cfg).where("conversation_id is not null and customer_id is not null")
+    alone = F.coalesce((F.col("is_voicebot") == 1) & (F.col("is_has_queue") == 0), F.lit(False))
+    contacts = rows.groupBy("customer_id", "conversation_id").agg(
+        F.min("conversation_start_datetime").alias("at"), F.min(alone).alias("contained")
+    )
+    contacts = contacts.withColumn("day", F.to_date("at"))
+    active = contacts.groupBy("customer_id", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    following = F.lead("first").over(Window.partitionBy("customer_id").orderBy("day"))
+    active = active.select("customer_id", "day", "last", following.alias("next"))
+    soon = F.col("next") <= F.col("at") + F.make_dt_interval(F.lit(days))
+    followed = (F.col("last") > F.col("at")) | F.coalesce(soon, F.lit(False))
+    return (
+        contacts.join(active, ["customer_id", "day"])
+        .groupBy(F.trunc("day", "month").alias("month"), "contained")
+        .agg(F.count(F.lit(1)).alias("contacts"), F.count_if(followed).alias("followed"))
+        .withColumn("followed_share", F.col("followed") / F.col("contacts"))
+    )

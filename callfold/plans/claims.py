@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfold.config import FactConfig
@@ -149,3 +149,56 @@ def ticket_reopen_rate(claims: DataFrame, cfg: FactConfig) -> DataFrame:
         F.count_if(solved).alias("solved_tickets"),
         F.count_if(reopened).alias("reopened_tickets"),
     )
+
+
+def ticket_backlog_daily(claims: DataFrame, cfg: FactConfig) -> DataFrame:
+    """Per day and support group: tickets open at the end of the day and their mean age in days.
+
+    A ticket is open from its first record's day until the day before its solve. Its latest record
+    gives group and solve time; of records tied there, an unsolved one wins, then the latest solve,
+    then the first group name. Openings and solves are summed per day and added up over the days, so
+    a ticket that stays open for years costs two rows, not one for each day.
+    """
+    as_of = cfg.window_end()
+    latest = F.min(
+        F.struct(
+            (-F.unix_micros(F.col("created_dt").cast("timestamp"))).alias("newest"),
+            F.col("solved_dt").isNotNull().alias("solved"),
+            (-F.unix_micros(F.col("solved_dt").cast("timestamp"))).alias("latest_solve"),
+            F.col("agent_group_name").isNull().alias("no_group"),
+            F.col("agent_group_name").alias("group"),
+            F.to_date("solved_dt").alias("closed"),
+        )
+    )
+    tickets = claims.where("ticket_id is not null and created_dt is not null").groupBy("ticket_id").agg(
+        F.to_date(F.min("created_dt")).alias("opened"), latest.alias("last")
+    )
+    seen_from = F.greatest("opened", F.lit(cfg.start))
+    age_base = F.datediff("opened", F.lit(cfg.start)).cast("bigint")
+    closed = F.col("last.closed")
+    spans = tickets.where((F.col("opened") < F.lit(as_of)) & (closed.isNull() | (closed > seen_from)))
+    changes = spans.select(
+        F.col("last.group").alias("agent_group_name"),
+        F.explode(
+            F.array(
+                F.struct(seen_from.alias("day"), F.lit(1).alias("n"), age_base.alias("base")),
+                F.struct(closed.alias("day"), F.lit(-1).alias("n"), (-age_base).alias("base")),
+            )
+        ).alias("change"),
+    ).where(F.col("change.day") < F.lit(as_of))
+    daily = changes.groupBy("agent_group_name", F.col("change.day").alias("day")).agg(
+        F.sum("change.n").alias("n"), F.sum("change.base").alias("base")
+    )
+    by_day = Window.partitionBy("agent_group_name").orderBy("day")
+    totals = daily.select(
+        "agent_group_name",
+        F.sum("n").over(by_day).alias("open_tickets"),
+        F.sum("base").over(by_day).alias("base"),
+        F.sequence("day", F.date_sub(F.lead("day", 1, as_of).over(by_day), 1)).alias("days"),
+    )
+    mean_age = F.datediff("day", F.lit(cfg.start)) - F.col("base") / F.col("open_tickets")
+    return (
+        totals.where("open_tickets > 0")
+        .withColumn("day", F.explode("days"))
+        .select("day", "agent_group_name", "open_tickets", mean_age.alias("avg_age_days"))
+    )

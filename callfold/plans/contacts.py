@@ -30,7 +30,7 @@ from callfold.plans.bots import (
 )
 from callfold.plans.claims import case_rollup, eligible_claims
 from callfold.plans.post_call import post_call_rollup
-from callfold.plans.segments import agent_segments, enrich_segments, human_conversations
+from callfold.plans.segments import LEG_ATTRIBUTES, agent_segments, enrich_segments, human_conversations
 from callfold.schemas import ALL_AGENTS, FACT_COLUMNS, skill_lookup_type
 
 HUMAN, NOT_HUMAN, BOTH = "HUMAN", "NOT_HUMAN", "BOTH"
@@ -185,11 +185,15 @@ def backfill_market(contacts: DataFrame) -> DataFrame:
     return contacts.withColumn("market_code", F.coalesce("market_code", "mercado"))
 
 
-def contact_fact(sources: dict[str, DataFrame], cfg: FactConfig, version: str) -> DataFrame:
-    """The whole contact-fact build for one version, as one lazy plan."""
-    cfg = cfg.pinned()
+def _calls_and_cases(
+    sources: dict[str, DataFrame], cfg: FactConfig, version: str, first_leg_only: bool = False
+) -> tuple[DataFrame, DataFrame]:
     legs = agent_segments(sources["segments"], cfg)
-    enriched = enrich_segments(legs, sources["skill_dim"], cfg)
+    if first_leg_only:
+        # Queue attributes repeat legs at most; they decide neither the first queue nor the contacts.
+        legs = legs.withColumns({name: typed_null("string") for name in LEG_ATTRIBUTES})
+    else:
+        legs = enrich_segments(legs, sources["skill_dim"], cfg)
     bots = sources["bot_sessions"]
     if version == "v1":
         markets = first_build_markets(bots)
@@ -198,10 +202,42 @@ def contact_fact(sources: dict[str, DataFrame], cfg: FactConfig, version: str) -
         daily = bot_daily_sessions(bots, cfg)
         markets = daily_markets(daily)
         contained = contained_sessions_v2(daily)
-    human = human_conversations(enriched, markets, version)
-    unified = unify_contacts(human, contained, version)
+    human = human_conversations(legs, markets, version, first_leg_only)
     cases = case_rollup(eligible_claims(sources["claims"], cfg, version), cfg)
+    return unify_contacts(human, contained, version), cases
+
+
+def contact_fact(sources: dict[str, DataFrame], cfg: FactConfig, version: str) -> DataFrame:
+    """The whole contact-fact build for one version, as one lazy plan."""
+    cfg = cfg.pinned()
+    unified, cases = _calls_and_cases(sources, cfg, version)
     pca = post_call_rollup(sources["post_call"], cfg)
     categorized = categorize_contacts(unified, cases, pca, version)
     marketed = assign_market(categorized, sources["skill_country"], version, cfg)
     return backfill_market(marketed).select(*FACT_COLUMNS[version])
+
+
+def contact_list(sources: dict[str, DataFrame], cfg: FactConfig, version: str) -> DataFrame:
+    """The fact's rows with only their id, date, channel, handling label and reporting market.
+
+    For counting contacts: it builds no leg or agent lists, since the market needs the first queue
+    alone and categories (at most one row per id) never add or drop a contact.
+    """
+    cfg = cfg.pinned()
+    unified, cases = _calls_and_cases(sources, cfg, version, first_leg_only=True)
+    marketed = assign_market(stacked_contacts(unified, cases, version), sources["skill_country"], version, cfg)
+    return marketed.select("conversation_id", "call_date", "channel_type", "is_human", "mercado")
+
+
+def longest_queues(legs: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per conversation with an id: the queue of its longest leg (ties: the first name) and its bot market code."""
+    longest = F.min(F.struct(F.bitwise_not(F.col("aht")).alias("longest"), "skill_name"))
+    rolled = legs.where(F.col("conversation_id").isNotNull()).groupBy("conversation_id").agg(longest.alias("leg"))
+    rolled = rolled.select("conversation_id", F.col("leg.skill_name").alias("skill_name"))
+    return attach_rollup(rolled, markets.select("conversation_id", "market_code"), "conversation_id")
+
+
+def with_reporting_market(contacts: DataFrame, skill_country: DataFrame, cfg: FactConfig) -> DataFrame:
+    """`assign_market` of the first build for contacts that name a single queue."""
+    listed = contacts.withColumn("skill_name", F.array("skill_name"))
+    return assign_market(listed, skill_country, "v1", cfg).withColumn("skill_name", F.col("skill_name")[0])

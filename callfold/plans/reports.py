@@ -161,9 +161,10 @@ def fact_version_diff(fact_v1: DataFrame, fact_v2: DataFrame) -> DataFrame:
     return counts.where(F.col("v1_rows") != F.col("v2_rows"))
 
 
-def post_call_orphans(pca: DataFrame, stacked: DataFrame) -> DataFrame:
-    """Post-call conversations whose id matches no stacked contact, with their agent counts."""
-    ids = stacked.select("conversation_id").where(F.col("conversation_id").isNotNull()).distinct()
-    lonely = pca.where(F.col("conversation_id").isNotNull()).join(ids, "conversation_id", "left_anti")
-    return lonely.select("conversation_id", F.size("all_agents").cast("bigint").alias("agents"))
+def post_call_orphans(post_call: DataFrame, contact_ids: DataFrame, cfg: FactConfig) -> DataFrame:
+    """Post-call conversations whose id is none of `contact_ids` (repeats allowed), with their agent rows."""
+    rows = date_window(post_call, "load_datetime", cfg.start, cfg.window_end())
+    counts = rows.where(F.col("conversation_id").isNotNull()).groupBy("conversation_id")
+    ids = contact_ids.select("conversation_id").distinct()
+    return counts.agg(F.count(F.lit(1)).alias("agents")).join(ids, "conversation_id", "left_anti")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callfold.config import FactConfig
 from callfold.functions.columns import empty_to_null, null_safe_sum, trim_space
-from callfold.operators.aggregates import dedup_rows, field_of, payload_of, sorted_records
+from callfold.operators.aggregates import dedup_rows, field_of, first_record, payload_of, sorted_records
 from callfold.operators.filters import date_window, exclude_regex, value_filter
 from callfold.schemas import QUEUE_ATTRIBUTES, SKILL_LOOKUP_FIELDS
 
@@ -16,13 +16,8 @@ LEG_COLUMNS = ("conversation_id", "call_date", "skill_name", "factory_name", "ah
 LEG_ATTRIBUTES = tuple("Fabrica_dic" if a == "Fabrica" else a for a in QUEUE_ATTRIBUTES)
 
 
-def agent_segments(segments: DataFrame, cfg: FactConfig) -> DataFrame:
-    """Inbound legs in the window from allowed vendors, with a talk time and a non-cargo queue.
-
-    Handle time is talk plus held time (NULL counting as zero). The seven
-    projected columns are deduplicated, so legs with equal handle time but a
-    different talk/held split merge into one.
-    """
+def kept_legs(segments: DataFrame, cfg: FactConfig) -> DataFrame:
+    """Inbound legs in the window from allowed vendors, with a talk time and a non-cargo queue."""
     legs = date_window(segments, "conversation_date", cfg.start, cfg.window_end())
     legs = value_filter(
         legs,
@@ -31,7 +26,7 @@ def agent_segments(segments: DataFrame, cfg: FactConfig) -> DataFrame:
         not_null=("talk_time_second",),
     )
     legs = exclude_regex(legs, "queue_name", cfg.excluded_queue_regex, upper=True)
-    projected = legs.select(
+    return legs.select(
         F.col("conversation_id"),
         F.col("conversation_date").alias("call_date"),
         F.col("queue_name").alias("skill_name"),
@@ -40,8 +35,16 @@ def agent_segments(segments: DataFrame, cfg: FactConfig) -> DataFrame:
         F.col("message_type"),
         F.col("agent_bp_number").alias("bp_executive_num"),
     )
+
+
+def agent_segments(segments: DataFrame, cfg: FactConfig) -> DataFrame:
+    """The distinct kept legs.
+
+    Handle time is talk plus held time (NULL counting as zero), so legs with equal
+    handle time but a different talk/held split merge into one.
+    """
     # Equal legs share a conversation, so this one shuffle also serves the rollup per conversation.
-    return dedup_rows(projected.repartition("conversation_id"))
+    return dedup_rows(kept_legs(segments, cfg).repartition("conversation_id"))
 
 
 def queue_dimension(skill_dim: DataFrame) -> DataFrame:
@@ -76,15 +79,17 @@ def unmatched_legs(legs: DataFrame, skill_dim: DataFrame, cfg: FactConfig) -> Da
     return legs.join(keys, trim_space(legs["skill_name"]) == keys["__queue_key"], "left_anti")
 
 
-def _leg_records():
+def _leg_records(collect=sorted_records):
     """Sorted per-conversation leg records: handle time descending, then every other field ascending."""
     descending = F.bitwise_not(F.col("aht"))  # without overflow
     # Records sort by their fields in this order, so no field is stored a second time as a key.
     fields = ("skill_name", "factory_name", "bp_executive_num", *LEG_ATTRIBUTES, "aht")
-    return sorted_records([descending], {n: F.col(n) for n in fields})
+    return collect([descending], {n: F.col(n) for n in fields})
 
 
-def human_conversations(enriched: DataFrame, markets: DataFrame, version: str) -> DataFrame:
+def human_conversations(
+    enriched: DataFrame, markets: DataFrame, version: str, first_leg_only: bool = False
+) -> DataFrame:
     """One row per conversation of enriched legs.
 
     Columns: conversation_id, call_date, message_type, market_code, the aligned
@@ -95,12 +100,13 @@ def human_conversations(enriched: DataFrame, markets: DataFrame, version: str) -
     ``repeat`` (how many times every list element appears: the number of
     daily bot rows in the second build, 1 in the first). Legs are
     rolled up first and joined to the one-row-per-id market table afterwards,
-    instead of multiplying legs before the rollup.
+    instead of multiplying legs before the rollup. With `first_leg_only` the
+    aligned lists hold just their first leg, for reports that need no more.
     """
     rolled = enriched.groupBy("conversation_id").agg(
         F.min("call_date").alias("call_date"),
         F.min("message_type").alias("message_type"),
-        _leg_records().alias("__legs"),
+        _leg_records(first_record if first_leg_only else sorted_records).alias("__legs"),
         empty_to_null(F.array_sort(F.collect_set("bp_executive_num"))).alias("bp_executive_num"),
     )
     with_market = rolled.join(markets, "conversation_id", "left")

@@ -352,7 +352,7 @@ def test_ticket_reopen_rate(spark):
 def test_daily_volume_and_version_difference_with_null_ids_and_repeated_country_keys(spark):
     segs = [{"conversation_id": "c1"}, {"conversation_id": None}]
     sources = b.sources(spark, segs=segs, countries=[{"sagg": "Q1", "country": "cl"}, {"sagg": "Q1", "country": "pe"}])
-    first, second = (contacts.contact_fact(sources, CFG, version) for version in ("v1", "v2"))
+    first, second = (contacts.contact_list(sources, CFG, version) for version in ("v1", "v2"))
     # Two countries for the queue give each of the two contacts a row of its own for either.
     daily = reports.fact_daily_volume(second)
     assert rows(daily, "mercado", "is_human", "contacts") == [
@@ -366,9 +366,8 @@ def test_daily_volume_and_version_difference_with_null_ids_and_repeated_country_
 def test_post_call_rows_without_a_contact_are_orphans(spark):
     sources = b.sources(spark, segs=[{"conversation_id": "c1"}])
     calls = [{"conversation_id": "c1"}, {"conversation_id": "lost"}, {"conversation_id": None}]
-    rollup = post_call.post_call_rollup(b.post_call(spark, *calls), CFG)
     fact = contacts.contact_fact(sources, CFG, "v2")
-    assert rows(reports.post_call_orphans(rollup, fact), "conversation_id", "agents") == [("lost", 1)]
+    assert rows(reports.post_call_orphans(b.post_call(spark, *calls), fact, CFG), "conversation_id", "agents") == [("lost", 1)]
 
 
 def test_language_of_the_airline_helpcenter_needs_its_exact_name(spark):
@@ -382,3 +381,92 @@ def test_repeated_bot_rows_of_one_id_all_stay_in_the_first_build(spark):
     sources = b.sources(spark, segs=[{"conversation_id": "c1"}], bots=[bot] * 50)
     for version, expected in (("v1", 50), ("v2", 1)):
         assert contacts.contact_fact(sources, CFG, version).count() == expected
+
+
+def test_contact_list_has_the_rows_of_the_fact(spark):
+    segs = [
+        {"conversation_id": "c1", "queue_name": "Q9", "talk_time_second": 5},
+        {"conversation_id": "c1", "queue_name": "Q1", "talk_time_second": 50},
+        {"conversation_id": None, "queue_name": "Q1"},
+    ]
+    bot_rows = [{"conversation_id": "c1"}, {"conversation_id": "b1"}, {"conversation_id": "b1"}]
+    sources = b.sources(spark, segs=segs, bots=bot_rows, tickets=[{}], calls=[{"conversation_id": "c1"}], dims=[{}, {"Subcanal": "y"}], countries=[{}])
+    for version in ("v1", "v2"):
+        listed = contacts.contact_list(sources, CFG, version)
+        fact = contacts.contact_fact(sources, CFG, version)
+        assert rows(listed, *listed.columns) == rows(fact, *listed.columns), version
+        assert "collect_list" not in listed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bot_recontact_rate(spark):
+    hour, week = dt.timedelta(hours=1), dt.timedelta(days=7)
+    sessions = b.bot_sessions(
+        spark,
+        *[
+            {"customer_id": customer, "conversation_id": conversation, "conversation_start_datetime": at, "is_voicebot": 1, "is_has_queue": queue}
+            for customer, conversation, at, queue in [
+                (1, "a", NOON, 0),  # followed by "b", exactly a week later
+                (1, "a", NOON + hour, 0),
+                (1, "b", NOON + week, 0),  # not followed
+                (2, "c", NOON, 0),  # a second too early for "d"
+                (2, "d", NOON + week + dt.timedelta(seconds=1), 1),
+                (3, "e", NOON, None),  # at the same time as "f": only "g" follows them
+                (3, "f", NOON, 0),
+                (3, "g", NOON + hour, 0),
+                (None, "h", NOON, 0),
+            ]
+        ],
+    )
+    out = bots.recontact_rate(sessions, CFG)
+    month = dt.date(2024, 1, 1)
+    assert rows(out, "month", "contained", "contacts", "followed", "followed_share") == [
+        (month, False, 2, 1, 0.5),
+        (month, True, 5, 2, 0.4),
+    ]
+
+
+def test_ticket_backlog_daily(spark):
+    day = dt.timedelta(days=1)
+    records = b.claims(
+        spark,
+        {"ticket_id": "1", "created_dt": NOON, "solved_dt": NOON + 2 * day, "agent_group_name": "G"},
+        {"ticket_id": "1", "created_dt": NOON, "solved_dt": NOON + 2 * day, "agent_group_name": "G"},
+        {"ticket_id": "2", "created_dt": NOON - 20 * day, "solved_dt": None, "agent_group_name": "H"},
+        {"ticket_id": "2", "created_dt": NOON, "solved_dt": NOON + day, "agent_group_name": "G"},
+        {"ticket_id": "3", "created_dt": NOON, "solved_dt": NOON, "agent_group_name": "G"},
+        {"ticket_id": "4", "created_dt": dt.datetime(2024, 1, 23), "solved_dt": NOON, "agent_group_name": None},
+        {"ticket_id": "4", "created_dt": dt.datetime(2024, 1, 23), "solved_dt": None, "agent_group_name": None},
+    )
+    out = claims.ticket_backlog_daily(records, CFG)
+    found = sorted(rows(out, "day", "agent_group_name", "open_tickets", "avg_age_days"), key=str)
+    old = [(dt.date(2024, 1, 1) + i * day, "G", 1, 11.0 + i) for i in range(9)]  # ticket 2, opened 2023-12-21
+    assert found == sorted(
+        [
+            *old,
+            (dt.date(2024, 1, 10), "G", 2, 10.0),
+            (dt.date(2024, 1, 11), "G", 1, 1.0),
+            (dt.date(2024, 1, 23), None, 1, 0.0),
+            (dt.date(2024, 1, 24), None, 1, 1.0),
+        ],
+        key=str,
+    )
+
+
+def test_longest_queue_gives_the_reporting_market_of_stored_contacts(spark):
+    legs = segments.agent_segments(
+        b.segments(
+            spark,
+            {"conversation_id": "c1", "queue_name": "Q2", "talk_time_second": 5},
+            {"conversation_id": "c1", "queue_name": "Q1", "talk_time_second": 9},
+            {"conversation_id": "c2", "queue_name": "Q1"},
+            {"conversation_id": None, "queue_name": "Q1"},
+        ),
+        CFG,
+    )
+    markets = bots.conversation_market(b.bot_sessions(spark, {"conversation_id": "c2", "market_code": ""}))
+    stored = contacts.longest_queues(legs, markets)
+    out = contacts.backfill_market(contacts.with_reporting_market(stored, b.skill_country(spark, {}), CFG))
+    assert rows(out, "conversation_id", "skill_name", "market_code", "mercado") == [
+        ("c1", "Q1", "CL", "CL"),
+        ("c2", "Q1", "", "SSC"),
+    ]

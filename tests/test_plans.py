@@ -34,6 +34,8 @@ PLAN_ONLY_JOBS = (
     "case_rollup_v2",
     "ticket_latest_state",
     "ticket_reopen_rate",
+    "ticket_backlog_daily",
+    "bot_recontact_rate",
     "post_call_rollup",
     "agent_category_mix",
     "serialize_nested",
