@@ -58,6 +58,24 @@ def test_token_files_give_back_every_document_and_single_ones(spark, odd, folder
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+#: Pieces where cutting and merging can go wrong, put together at random.
+TRICKY = ["'s", "'", "S", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "é", "É", "e\u0301", "ß", "ẞ", "İ", "ſ", "Σ", "1", "²", "ª", "×"]
+TRICKY += ["\x01", "\x1c", "\x85", "\xa0", " ", " ", "\n", "\t", "-", "ll", "'LL", "日本", "👍🏽", "Ÿ", "µ", "the", "token"]
+
+
+def test_random_mixtures_are_tokenized_as_by_the_libraries(folder):
+    choose = random.Random(5)
+    texts = ["".join(choose.choices(TRICKY, k=choose.randint(0, 12))) for _ in range(5000)]
+    own = tokenizers.Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
+    found = token_files.encode_words(texts, f"{folder}/word_bpe_49k.json")
+    expected = own.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in expected]
+    ranks = byte_bpe.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = byte_bpe.ByteBpe(ranks).encode_batch(texts)
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in found] == [own.encode_ordinary(t) for t in texts]
+
+
 #: Made-up identifiers, plain and disguised, each with the spans that should be found.
 IDENTIFIERS = [
     ("mail a.b@example.com now", ["email:a.b@example.com"]),
