@@ -37,8 +37,22 @@ PLAIN = {
 STRICT = {
     "email": PLAIN["email"],
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"),
-    "card": re.compile(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,4}(?:[ -][0-9]{1,3})?)(?![0-9])"),
-    "phone": re.compile(r"\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\))?(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"),
+    "card": re.compile(
+        r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,4}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+    ),
+    "phone": re.compile(r"\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\)|[ .-][0-9](?![0-9]))?(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"),
+}
+
+#: Most digits of a phone number, by country code; numbers of other countries have up to 13.
+PHONE_DIGITS = {
+    code: digits
+    for digits, codes in {
+        10: "45 47 53 65",
+        11: "1 7 27 31 32 33 34 36 40 41 48 51 56 61 66 93 94",
+        12: "20 30 44 46 57 58 60 63 64 81 82 84 90 91 92 95 98",
+        14: "62",
+    }.items()
+    for code in codes.split()
 }
 
 #: Letters of other scripts that look like Latin ones, each above the letter it stands for.
@@ -170,6 +184,22 @@ def _holds(kind: str, found: str) -> bool:
     return 13 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _shorter_forms(kind: str, found: str) -> list[str]:
+    """A number and its beginnings that end with a group of digits, in the order in which they are to be tried.
+
+    What follows a number may look like a part of it: an expiry date, a day, another number. Phone
+    numbers have no check sum, so forms longer than their country's numbers are tried last.
+    """
+    if kind not in ("card", "phone"):
+        return [found]
+    forms = [found[: group.end()] for group in re.finditer("[0-9]+", found)][::-1]
+    if kind == "phone":
+        code = re.match(r"\+([17]|[0-9]{2})", found)
+        most = PHONE_DIGITS.get(code[1], 13) if code else 13
+        forms.sort(key=lambda form: len(re.sub(r"\(0\)|[^0-9]", "", form)) > most)
+    return forms
+
+
 def find_spans(text: str | None) -> list[Span]:
     """All spans of a text, by kind and then by start; plain ones are marked."""
     if not text:
@@ -184,15 +214,21 @@ def find_spans(text: str | None) -> list[Span]:
         taken = sorted((s.start, s.end) for spans in found.values() for s in spans)
         # From the most to the least certain kind; each part of the source belongs to one added span.
         for kind in ("email", "ip", "card", "phone"):
-            for match in STRICT[kind].finditer(view.text):
-                if not _holds(kind, match[0]):
-                    continue
-                start, end = view.source(*match.span())
-                if kind == "email" and not _is_address(match[0], text[start:end]):
-                    continue
-                if not any(a < end and start < b for a, b in taken):
-                    found[kind].append(Span(kind, start, end, False))
-                    taken.append((start, end))
+            at = 0
+            while match := STRICT[kind].search(view.text, at):
+                # Where no form holds, another number may begin with the next group of digits.
+                at = match.start() + 1 if kind == "card" else match.end()
+                for form in _shorter_forms(kind, match[0]):
+                    if not _holds(kind, form):
+                        continue
+                    start, end = view.source(match.start(), match.start() + len(form))
+                    if kind == "email" and not _is_address(form, text[start:end]):
+                        continue
+                    if not any(a < end and start < b for a, b in taken):
+                        found[kind].append(Span(kind, start, end, False))
+                        taken.append((start, end))
+                        at = match.start() + len(form)
+                        break
     return [span for kind in KINDS for span in sorted(found[kind], key=lambda s: s.start)]
 
 

@@ -84,6 +84,12 @@ IDENTIFIERS = [
     ("call plus one four one five five five five two six seven one ok", ["phone:plus one four one five five five five two six seven one"]),
     ("jоhn@ехample.com", ["email:jоhn@ехample.com"]),
     ("+1 (269) 555-3296 4524132264652876", ["card:4524132264652876", "phone:+1 (269) 555-3296"]),
+    ("pay 4111 1111 1111 1111 12/27", ["card:4111 1111 1111 1111"]),
+    ("order 1234 4111 1111 1111 1111 12/27", ["card:4111 1111 1111 1111"]),
+    ("3782 822463 10005 12/27", ["card:3782 822463 10005"]),
+    ("+1 269-555-3296 2024-05-01", ["phone:+1 269-555-3296"]),
+    ("+33 6 12 34 56 78 2024-05-01", ["phone:+33 6 12 34 56 78"]),
+    ("+34 612 345 678 4111 1111 1111 1111", ["card:4111 1111 1111 1111", "phone:+34 612 345 678"]),
     ("look at the dot matrix, meet at example.com, 300.1.1.1, one two three", []),
 ]
 
