@@ -66,8 +66,22 @@ DIGIT_WORDS = {
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 
-#: Endings that make "name at host dot com" an address rather than prose.
-DOMAIN_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|ai|app|dev|me|us|uk|eu|de|fr|es|it|nl|ch|at|pl|br|cl|mx|ar|in|jp|cn|ru|test|example|local"
+#: Endings that make "name at host dot com" an address rather than prose: all countries' and the common generic ones.
+DOMAIN_ENDINGS = "|".join(
+    """
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz
+    ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr
+    ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp
+    ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu
+    mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw
+    sa sb sc sd se sg sh si sj sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz
+    ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+    com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel tel cat asia post arpa
+    app dev cloud online site website store shop tech blog club xyz top live news email space world life today agency
+    digital design studio media group company solutions services network systems global page link wiki
+    test example local localhost invalid
+    """.split()
+)
 
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
@@ -75,10 +89,13 @@ _AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
 _HOST = r"[A-Za-z0-9-]+"
 _DIGITS = re.compile(rf"(?i)(?:\bplus[ -]+)?\b(?:{_DIGIT}|[0-9]+)(?:[ -]+(?:{_DIGIT}|[0-9]+)\b)+|(?<=\bdot ){_DIGIT}\b|\b{_DIGIT}(?=\s+dot\b)")
 _SIGNS = re.compile(
-    rf"(?i)(?P<at>{_AT}|(?<=[a-z0-9])\s+at\s+(?={_HOST}(?:(?:{_DOT}|\.){_HOST})*(?:{_DOT}|\.)(?:{DOMAIN_ENDINGS})\b))"
+    rf"(?i)(?P<at>{_AT}|(?<=[a-z0-9])\s+at\s+(?={_HOST}(?:(?:{_DOT}|\.){_HOST})*(?:{_DOT}[a-z]{{2,}}|\.(?:{DOMAIN_ENDINGS}))\b))"
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
 )
 _ODD_CHARACTERS = re.compile("[­​-‍⁠﻿Ͱ-ϿЀ-ԯ！-～\U0001d400-\U0001d7ff]")
+_SPOKEN_AT = re.compile(r"(?i)[a-z0-9]\s+at\s+[a-z0-9]")
+_KNOWN_ENDING = re.compile(rf"(?i)\.(?:{DOMAIN_ENDINGS})\b")
+_ARTICLE = re.compile(r"(?i)@(?:an?|the)\.")
 _BRACKETED = re.compile(r"(?i)[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]")
 
 
@@ -233,10 +250,14 @@ def find_spans(text: str | None) -> list[Span]:
 
 
 def _is_address(address: str, source: str) -> bool:
-    """Whether "name at host.com" names a person's address, not a place: the name must look like one."""
-    if re.search(r"(?i)\sat\s", source) and not re.search(rf"(?i){_DOT}", source):
-        return bool(re.search("[0-9._+-]", address.partition("@")[0]))
-    return True
+    """Whether "name at host.com" names a person's address, not a place or a dot.
+
+    A name that looks like one is enough. Other names need a written "dot", a known ending and a host
+    that isn't just an article ("stare at the dot in the middle").
+    """
+    if not _SPOKEN_AT.search(source) or re.search("[0-9._+-]", address.partition("@")[0]):
+        return True
+    return bool(re.search(rf"(?i){_DOT}", source) and _KNOWN_ENDING.search(address) and not _ARTICLE.search(address))
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int,plain:boolean>>"

@@ -90,6 +90,11 @@ IDENTIFIERS = [
     ("+1 269-555-3296 2024-05-01", ["phone:+1 269-555-3296"]),
     ("+33 6 12 34 56 78 2024-05-01", ["phone:+33 6 12 34 56 78"]),
     ("+34 612 345 678 4111 1111 1111 1111", ["card:4111 1111 1111 1111", "phone:+34 612 345 678"]),
+    ("ask jane.doe at example dot ca today", ["email:jane.doe at example dot ca"]),
+    ("ask jane at example dot com dot au, please", ["email:jane at example dot com dot au"]),
+    ("ask jane.doe at example dot photography", ["email:jane.doe at example dot photography"]),
+    ("ask jane_doe at example.se", ["email:jane_doe at example.se"]),
+    ("stare at the dot in the middle, look at polka dot dresses", []),
     ("look at the dot matrix, meet at example.com, 300.1.1.1, one two three", []),
 ]
 
