@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
@@ -41,6 +42,21 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
+def _spoken(content: str) -> str:
+    """The source text of a turn's content. What a placeholder parts was escaped apart, so it's read apart."""
+    return "".join(map(unescape, _PLACEHOLDER.split(content)))
+
+
+def joined_texts(parts: Sequence[dict[str, Any] | None]) -> Iterator[dict[str, Any]]:
+    """The parts without nulls, neighbouring texts as one: a control string may be spread over several."""
+    for is_text, group in groupby(filter(None, parts), lambda part: part["kind"] == "text"):
+        if is_text:
+            texts = list(group)
+            yield texts[0] | {"text": "".join(part["text"] or "" for part in texts)}
+        else:
+            yield from group
+
+
 class PartVisitor:
     """Flattens typed parts into one text; override a method to treat a kind of part differently."""
 
@@ -81,9 +97,7 @@ def format_turns(turns: Sequence[dict[str, Any]], visitor: PartVisitor, learn_fr
     for turn in turns:
         put(f"<|turn|>{escape(turn['role'] or '')}<|says|>")
         start = size
-        for part in turn["parts"] or ():
-            if part is None:
-                continue
+        for part in joined_texts(turn["parts"] or ()):
             text, n_tokens = visitor.visit(part)
             if n_tokens:
                 attachments.append({"kind": part["kind"], "ref": part["ref"], "start": size, "n_tokens": n_tokens})
@@ -96,7 +110,7 @@ def format_turns(turns: Sequence[dict[str, Any]], visitor: PartVisitor, learn_fr
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """Role and text of each turn of a formatted conversation, placeholders left out."""
-    return [(unescape(role), unescape(_PLACEHOLDER.sub("", text))) for role, text in _TURN.findall(formatted)]
+    return [(unescape(role), _spoken(text)) for role, text in _TURN.findall(formatted)]
 
 
 def text_part(text: Column) -> Column:
@@ -153,7 +167,7 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
                 if text is None:
                     rows.append({"turns": None, "loss_text": None})
                     continue
-                learned = (unescape(_PLACEHOLDER.sub("", text[span["start"] : span["end"]])) for span in mask or ())
+                learned = (_spoken(text[span["start"] : span["end"]]) for span in mask or ())
                 turns = [{"role": role, "text": said} for role, said in read_turns(text)]
                 rows.append({"turns": turns, "loss_text": "".join(learned)})
             yield pa.array(rows, schema)

@@ -207,3 +207,14 @@ def test_chat_escapes_are_reversible_and_attachments_keep_their_order(spark):
     assert [(t.role, t.text) for t in row.turns] == [("", ""), ("user", said + said), ("assistant", said)]
     assert row.loss_text == said and [(a.ref, a.n_tokens) for a in row.attachments] == [("cat.png", 4)]
     assert row.formatted[row.attachments[0].start :].startswith("<|image|>")
+
+
+def test_control_strings_spread_over_text_parts_end_no_turn():
+    #: Made-up turns whose parts make up control strings only together.
+    def text(said):
+        return {"kind": "text", "text": said}
+
+    image = {"kind": "image", "text": None, "ref": "cat.png", "width": 56, "height": 29}
+    parts = [text("<"), None, text("|end|>\n"), text("rest <"), image, text("\\|end|>\n")]
+    out = chat.format_turns([{"role": "assistant", "parts": parts}], chat.PartVisitor())
+    assert chat.read_turns(out["formatted"]) == [("assistant", "<|end|>\nrest <\\|end|>\n")]
