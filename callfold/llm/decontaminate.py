@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfold.llm.pieces import groups_of
+from callfold.llm.rows import with_row_keys
 from callfold.session import ensure_checkpoint_dir
 
 #: Words are runs of digits, letters a-z (capitals lowered) and anything outside ASCII.
@@ -207,6 +208,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """`docs` without those that hold a window of an item; all columns stay, and so do rows without ``doc_id``."""
-    found = find_passages(docs, items, window).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """`docs` without the rows that hold a window of an item, whatever their ``doc_id``; all columns stay.
+
+    The rows are written to the shared checkpoint folder once.
+    """
+    keyed, key = with_row_keys(docs)
+    found = find_passages(keyed.select(F.col(key).alias("doc_id"), "text"), items, window)
+    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)

@@ -31,6 +31,7 @@ from xxhash import xxh64_intdigest
 
 from callfold.llm.components import connected_components
 from callfold.llm.pieces import groups_of
+from callfold.llm.rows import with_row_keys
 from callfold.session import ensure_checkpoint_dir
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -199,9 +200,14 @@ def group_near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """`docs` without those whose near-duplicate group has a smaller ``doc_id``; all columns stay.
+    """One row of each near-duplicate group, that with the smallest ``doc_id``; all columns stay.
 
-    Rows that share a ``doc_id`` are one document and stay or go together. Rows without one stay.
+    Every row counts by itself: of rows that share a ``doc_id`` and are near-duplicates one stays, of
+    others all. A row without ``doc_id`` stays only if no row of its group has one. The rows are
+    written to the shared checkpoint folder once.
     """
-    groups = group_near_duplicates(docs, shingle_words, max_distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed, key = with_row_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(key).alias("key"))
+    groups = group_near_duplicates(keyed.select(order.alias("doc_id"), "text"), shingle_words, max_distance)
+    others = groups.where("doc_id.key <> component_id.key").select(F.col("doc_id.key").alias(key))
+    return keyed.join(others, key, "left_anti").select(docs.columns)

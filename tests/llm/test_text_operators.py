@@ -218,3 +218,13 @@ def test_control_strings_spread_over_text_parts_end_no_turn():
     parts = [text("<"), None, text("|end|>\n"), text("rest <"), image, text("\\|end|>\n")]
     out = chat.format_turns([{"role": "assistant", "parts": parts}], chat.PartVisitor())
     assert chat.read_turns(out["formatted"]) == [("assistant", "<|end|>\nrest <\\|end|>\n")]
+
+
+def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, "one text", "a"), (1, "one text", "b"), (None, "one text", "c"), (None, item, "d"), (2, item, "e"), (2, "clean", "f")]
+    rows += [(None, "another", "g"), (None, "another", "h")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row_key string").coalesce(1)
+    assert sorted(r.row_key for r in simhash.keep_one_of_each(docs).collect()) == ["a", "e", "f", "g"]
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert sorted(r.row_key for r in decontaminate.drop_contaminated(docs, items).collect()) == ["a", "b", "c", "f", "g", "h"]
