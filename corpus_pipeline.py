@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callfold.llm import byte_bpe, decontaminate, jobs, personal_data, quality, simhash
+from callfold.llm.rows import unused_name
 from callfold.session import new_run_tag, shared_root
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     weights = jobs.quality_model(spark.read.parquet(f"{sf_dir}/labels.parquet"), docs)
-    scored = quality.score_quality(docs, weights, score_col="quality_score")
-    return scored.where(F.col("quality_score") >= jobs.GOOD_QUALITY).select(docs.columns)
+    score = unused_name(docs, "quality_score")
+    return quality.score_quality(docs, weights, score_col=score).where(F.col(score) >= jobs.GOOD_QUALITY).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +40,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, and whether the ids decode to the text again."""
     ranks = jobs.tokenizer_path("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumn("round_trip", same).drop("decoded")
+    back = unused_name(docs, "decoded")
+    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks, bytes_col=back)
+    same = F.col(back) == F.coalesce("text", F.lit("")).cast("binary")
+    return decoded.withColumn("round_trip", same).drop(back)
 
 
 STAGES = [

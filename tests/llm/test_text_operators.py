@@ -11,6 +11,7 @@ import tiktoken
 import tokenizers
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from callfold.llm import byte_bpe, chat, decontaminate, katz, personal_data, quality, simhash, token_counts, token_files
 
 DOCS = "doc_id bigint, text string, token_ids string"
@@ -228,3 +229,10 @@ def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
     assert sorted(r.row_key for r in simhash.keep_one_of_each(docs).collect()) == ["a", "e", "f", "g"]
     items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
     assert sorted(r.row_key for r in decontaminate.drop_contaminated(docs, items).collect()) == ["a", "b", "c", "f", "g", "h"]
+
+
+def test_cleaning_keeps_columns_named_like_its_own(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "'own' as Quality_Score")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, folder)
+    assert kept.columns == docs.columns and {r[0] for r in kept.select("Quality_Score").distinct().collect()} == {"own"}
