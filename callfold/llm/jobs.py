@@ -12,7 +12,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callfold.llm import byte_bpe, chat, decontaminate, katz, neighbours, personal_data, quality, simhash, token_counts, token_files
+from callfold.llm import (
+    byte_bpe,
+    chat,
+    decontaminate,
+    katz,
+    neighbours,
+    personal_data,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+    whitening,
+)
 from callfold.session import new_run_tag, shared_root
 
 #: Documents that score less are of low quality.
@@ -156,3 +170,63 @@ def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: how many, the one repeated most often, and digests.
+
+    ``collapsed_sha256`` is that of the text with each run cut to its first period.
+    """
+    found = repeats.find_repeats(docs.select("doc_id", "text"))
+
+    def ranked(run: Column) -> Column:
+        exponent = (run["length"] / run["period"]).alias("exponent")
+        return F.struct(exponent, (-run["start"]).alias("start"), (-run["period"]).alias("period"), run["length"].alias("length"))
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.withColumn("best", F.array_max(F.transform("runs", ranked)))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.floor(F.col("best.length") * 1000 / -F.col("best.period")).alias("exponent_milli"),
+        _digest(F.array_join(lines, "")).alias("runs_sha256"),
+        _digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document; a held-out fifth takes no part in learning."""
+    settings = toxicity.TrainingSettings()
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").where("toxic is not null and doc_id is not null").where(_remainder(5) != 0)
+    sample = quality.bounded_sample(labels.select("doc_id", F.col("toxic").alias("label")), settings.max_rows)
+    # At most `max_rows` pairs of numbers, whatever the number of documents.
+    model = toxicity.train(docs.join(F.broadcast(sample), "doc_id"), settings)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, root: str, components: int = 32) -> DataFrame:
+    """Every vector's whitened components, one row each, with the share of the variance that a component explains."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("vector"))
+    vectors = vectors.where("vector is not null")
+    model = whitening.learn(vectors)
+    error = whitening.identity_error(vectors, model, components)
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances[:components]]).cast("array<double>")
+    rows = whitening.whiten(vectors, model, components).where("whitened is not null")
+    return rows.select("vec_id", F.col("deviation").cast("bigint").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
