@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callfold.llm.pieces import PieceTable, groups_of, list_column
+from callfold.llm.pieces import PieceTable, emptying, groups_of, list_column
 
 #: How the rank files of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,7 +52,7 @@ class ByteBpe:
         self.ranks = ranks
         self._never = max(ranks.values()) + 1  # the rank of pairs that don't merge
         self.token_bytes = {rank: token for token, rank in ranks.items()}
-        self._pieces = PieceTable(lambda new: [array("i", self.merge(piece.encode())).tobytes() for piece in new])
+        self.pieces = PieceTable(lambda new: [array("i", self.merge(piece.encode())).tobytes() for piece in new])
 
     def merge(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
@@ -102,7 +102,7 @@ class ByteBpe:
 
     def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids (as int32 bytes) of whole texts."""
-        return self._pieces.encode_batch((SPLIT_PLAIN if PLAIN(text) else SPLIT)(text) for text in texts)
+        return self.pieces.encode_batch((SPLIT_PLAIN if PLAIN(text) else SPLIT)(text) for text in texts)
 
     def decode(self, ids: Sequence[int | None] | None) -> bytes | None:
         """The bytes of a list of ids; None for None and for lists with an id that isn't in the vocabulary."""
@@ -125,7 +125,7 @@ def token_ids(text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(ranks_path)
-        for batch in batches:
+        for batch in emptying(batches, bpe.pieces):
             for texts in groups_of(batch):
                 yield list_column(bpe.encode_batch(texts))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callfold.llm.pieces import groups_of
+from callfold.llm.pieces import emptying, groups_of
 from callfold.llm.rows import with_row_keys
 from callfold.session import ensure_checkpoint_dir
 
@@ -128,7 +128,7 @@ def _scan(docs: DataFrame, shingles: DataFrame, window: int, count_only: bool) -
                 yield length, at, found[at]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in emptying(batches, _HASHES):
             for texts in groups_of(batch.column("text")):
                 found = [shingles for text in texts for _, _, shingles in met(words_of(text))]
                 if found:
@@ -137,7 +137,7 @@ def _scan(docs: DataFrame, shingles: DataFrame, window: int, count_only: bool) -
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct([("shingle", pa.int64()), ("at", pa.int32()), ("first", pa.int32()), ("words", pa.string())])
-        for batch in batches:
+        for batch in emptying(batches, _HASHES):
             ids = batch.column("doc_id")
             done = 0
             for texts in groups_of(batch.column("text")):

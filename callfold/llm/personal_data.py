@@ -2,7 +2,7 @@
 
 Plain identifiers are found by pattern. For disguised ones a text first passes through transducers
 that rewrite look-alike letters, invisible characters, spelled digits ("four one five") and written
-signs ("at", "[dot]"). Each rewrite remembers which source characters it stands for, so what is
+signs ("at", "[dot]"), in English, Spanish, French and German. Each rewrite remembers which source characters it stands for, so what is
 found in the rewritten text is mapped back to the source, whose other characters never change.
 
 Kinds: ``email``, ``ip``, ``card`` (payment cards, checked by the Luhn sum) and ``phone`` (with
@@ -25,17 +25,20 @@ from callfold.llm.pieces import groups_of
 
 KINDS = ("email", "ip", "card", "phone")
 
+#: What stands before the @ of an address, and what follows it.
+LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+
 #: Plain identifiers: leftmost matches that don't overlap; a match failing its check is dropped.
+#: Addresses are found from their @ outwards (see `addresses`), in time that grows with the text's length.
 PLAIN = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 
 #: Stricter forms, which tell numbers apart that stand side by side.
 STRICT = {
-    "email": PLAIN["email"],
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"),
     "card": re.compile(
         r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,4}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
@@ -64,8 +67,16 @@ LOOK_ALIKES = str.maketrans(
 DIGIT_WORDS = {
     "zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
+    "cero": "0", "uno": "1", "dos": "2", "tres": "3", "cuatro": "4",
+    "cinco": "5", "seis": "6", "siete": "7", "ocho": "8", "nueve": "9",
+    "zéro": "0", "un": "1", "deux": "2", "trois": "3", "quatre": "4", "cinq": "5", "sept": "7", "huit": "8", "neuf": "9",
+    "null": "0", "eins": "1", "zwei": "2", "drei": "3", "vier": "4",
+    "fünf": "5", "sechs": "6", "sieben": "7", "acht": "8", "neun": "9",
 }
 
+#: Digit words that tell a spelled number; the French "un" is too common to.
+TELLING_DIGITS = DIGIT_WORDS.keys() - {"un"}
+
 #: Endings that make "name at host dot com" an address rather than prose: all countries' and the common generic ones.
 DOMAIN_ENDINGS = "|".join(
     """
@@ -84,19 +95,26 @@ DOMAIN_ENDINGS = "|".join(
 )
 
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
-_AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
+_DOT_WORD = "(?:dot|punto|punkt)"
+_DOT = rf"(?:\s*[\[({{<]\s*(?:{_DOT_WORD}|point|\.)\s*[\])}}>]\s*|\s+{_DOT_WORD}\s+)"
+# Blanks are taken along from their first one only, or a long run of them would be tried from each.
+_AT = r"(?:(?<!\s)\s+)?[\[({<]\s*(?:at|arroba|arr?obase|@)\s*[\])}>]\s*"
 _HOST = r"[A-Za-z0-9-]+"
-_DIGITS = re.compile(rf"(?i)(?:\bplus[ -]+)?\b(?:{_DIGIT}|[0-9]+)(?:[ -]+(?:{_DIGIT}|[0-9]+)\b)+|(?<=\bdot ){_DIGIT}\b|\b{_DIGIT}(?=\s+dot\b)")
+_DIGITS = re.compile(rf"(?i)(?:\b(?:plus|más)[ -]+)?\b(?:{_DIGIT}|[0-9]+)(?:[ -]+(?:{_DIGIT}|[0-9]+)\b)+|(?:(?<=\bdot )|(?<=\bpunto )|(?<=\bpunkt )){_DIGIT}\b|\b{_DIGIT}(?=\s+{_DOT_WORD}\b)")
 _SIGNS = re.compile(
     rf"(?i)(?P<at>{_AT}|(?<=[a-z0-9])\s+at\s+(?={_HOST}(?:(?:{_DOT}|\.){_HOST})*(?:{_DOT}[a-z]{{2,}}|\.(?:{DOMAIN_ENDINGS}))\b))"
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
 )
 _ODD_CHARACTERS = re.compile("[­​-‍⁠﻿Ͱ-ϿЀ-ԯ！-～\U0001d400-\U0001d7ff]")
+#: Spoken signs that occur in addresses only, with the host that follows.
+_SPOKEN_HOST = re.compile(rf"(?i)(?<=[a-z0-9])\s+(?:arroba|arr?obase|klammeraffe|ät)\s+{_HOST}(?:\s+(?:point|{_DOT_WORD})\s+{_HOST})*")
+_SPOKEN_SIGN = re.compile(rf"(?i)\s+(?:(arroba|arr?obase|klammeraffe|ät)|point|{_DOT_WORD})\s+")
 _SPOKEN_AT = re.compile(r"(?i)[a-z0-9]\s+at\s+[a-z0-9]")
 _KNOWN_ENDING = re.compile(rf"(?i)\.(?:{DOMAIN_ENDINGS})\b")
 _ARTICLE = re.compile(r"(?i)@(?:an?|the)\.")
-_BRACKETED = re.compile(r"(?i)[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]")
+_BRACKETED = re.compile(rf"(?i)[\[({{<]\s*(?:at|arroba|arr?obase|@|{_DOT_WORD}|point|\.)\s*[\])}}>]")
+_SPOKEN_WORDS = re.compile(r" at |dot|punto|punkt").search
+_SPOKEN_AT_WORDS = re.compile(r"arroba|obase|klammeraffe|ät").search
 
 
 class Span(NamedTuple):
@@ -167,7 +185,7 @@ def _spelled_digits(match: re.Match) -> list[tuple[int, int, str]]:
         return []
     parts, at = [], match.start()
     for word in words:
-        new = "+" if word[0].lower() == "plus" else DIGIT_WORDS.get(word[0].lower(), word[0])
+        new = "+" if word[0].lower() in ("plus", "más") else DIGIT_WORDS.get(word[0].lower(), word[0])
         parts.append((at, match.start() + word.end(), new))
         at = match.start() + word.end()
     return parts
@@ -180,9 +198,13 @@ def rewrite(text: str) -> Rewritten:
         found = ((m.start(), m.end(), _plain_letter(m[0])) for m in _ODD_CHARACTERS.finditer(text))
         out.replace([x for x in found if x[2] != text[x[0]]])
     lower = out.text.lower()
-    if not DIGIT_WORDS.keys().isdisjoint(re.split(r"\W+", lower) if "-" in lower else lower.split()):
+    if not TELLING_DIGITS.isdisjoint(re.split(r"\W+", lower) if "-" in lower else lower.split()):
         out.replace([part for m in _DIGITS.finditer(out.text) for part in _spelled_digits(m)])
-    if " at " in lower or "dot" in lower or _BRACKETED.search(lower):
+    if _SPOKEN_AT_WORDS(lower):
+        spoken = ((m.start(), _SPOKEN_SIGN.finditer(m[0])) for m in _SPOKEN_HOST.finditer(out.text))
+        out.replace([(at + s.start(), at + s.end(), "@" if s[1] else ".") for at, signs in spoken for s in signs])
+        lower = out.text.lower()
+    if _SPOKEN_WORDS(lower) or _BRACKETED.search(lower):
         out.replace([(m.start(), m.end(), "@" if m["at"] else ".") for m in _SIGNS.finditer(out.text)])
     return out
 
@@ -196,7 +218,8 @@ def _holds(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(int(part) <= 255 for part in found.split(".") if len(part) < 300) and max(map(len, found.split("."))) < 300
+        parts = [part.lstrip("0") for part in found.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     digits = re.sub("[^0-9]", "", found)
     return 13 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
@@ -217,20 +240,61 @@ def _shorter_forms(kind: str, found: str) -> list[str]:
     return forms
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Where e-mail addresses stand: leftmost ones that don't overlap."""
+    start, sign = 0, text.find("@")
+    while sign >= 0:
+        before = text[start:sign]
+        local = len(before) - len(before.rstrip(LOCAL_PART))
+        domain = DOMAIN.match(text, sign + 1) if local else None
+        if domain:
+            yield sign - local, domain.end()
+        start = domain.end() if domain else sign + 1
+        sign = text.find("@", start)
+
+
+class _Taken:
+    """Parts of a text that belong to a span, in order and apart from each other."""
+
+    def __init__(self, spans: list[Span]):
+        self._starts: list[int] = []
+        self._ends: list[int] = []
+        for start, end in sorted((s.start, s.end) for s in spans):
+            if self._ends and start < self._ends[-1]:
+                self._ends[-1] = max(end, self._ends[-1])
+            else:
+                self._starts.append(start)
+                self._ends.append(end)
+
+    def take(self, start: int, end: int) -> bool:
+        """Take a part, unless some of it is taken."""
+        at = bisect_right(self._ends, start)
+        if at < len(self._starts) and self._starts[at] < end:
+            return False
+        self._starts.insert(at, start)
+        self._ends.insert(at, end)
+        return True
+
+
 def find_spans(text: str | None) -> list[Span]:
     """All spans of a text, by kind and then by start; plain ones are marked."""
     if not text:
         return []
     has_digit = re.search("[0-9]", text)
     found = {kind: [] for kind in KINDS}
-    for kind, needs in zip(KINDS, ("@" in text, has_digit, has_digit, "+" in text and has_digit), strict=True):
-        if needs:
+    found["email"] = [Span("email", *span, True) for span in addresses(text)]
+    for kind in PLAIN:
+        if has_digit and (kind != "phone" or "+" in text):
             found[kind] = [Span(kind, *m.span(), True) for m in PLAIN[kind].finditer(text) if _holds(kind, m[0])]
     view = rewrite(text)
     if view.text != text or has_digit:
-        taken = sorted((s.start, s.end) for spans in found.values() for s in spans)
+        taken = _Taken([s for spans in found.values() for s in spans])
         # From the most to the least certain kind; each part of the source belongs to one added span.
-        for kind in ("email", "ip", "card", "phone"):
+        for a, b in addresses(view.text):
+            start, end = view.source(a, b)
+            if _is_address(view.text[a:b], text[start:end]) and taken.take(start, end):
+                found["email"].append(Span("email", start, end, False))
+        for kind in STRICT:
             at = 0
             while match := STRICT[kind].search(view.text, at):
                 # Where no form holds, another number may begin with the next group of digits.
@@ -239,11 +303,8 @@ def find_spans(text: str | None) -> list[Span]:
                     if not _holds(kind, form):
                         continue
                     start, end = view.source(match.start(), match.start() + len(form))
-                    if kind == "email" and not _is_address(form, text[start:end]):
-                        continue
-                    if not any(a < end and start < b for a, b in taken):
+                    if taken.take(start, end):
                         found[kind].append(Span(kind, start, end, False))
-                        taken.append((start, end))
                         at = match.start() + len(form)
                         break
     return [span for kind in KINDS for span in sorted(found[kind], key=lambda s: s.start)]

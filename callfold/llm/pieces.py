@@ -7,7 +7,7 @@ results.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -23,6 +23,9 @@ class PieceTable:
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def clear(self) -> None:
+        self._known, self._older = {}, {}
+
     def encode_batch(self, texts: Iterable[Sequence[str]]) -> list[bytes]:
         """The encoded pieces of each text, joined. All new pieces of the batch are encoded in one call."""
         texts = list(texts)
@@ -40,6 +43,18 @@ class PieceTable:
         return [b"".join(map(known, pieces)) for pieces in texts]
 
 
+def emptying[Batch](batches: Iterable[Batch], *tables: dict | PieceTable) -> Iterator[Batch]:
+    """The batches of a task; the tables are emptied after the last one.
+
+    Python workers outlive their tasks, and would otherwise keep the words of each operator that ran.
+    """
+    try:
+        yield from batches
+    finally:
+        for table in tables:
+            table.clear()
+
+
 def groups_of(array: pa.Array, max_bytes: int = 1_000_000) -> Iterable[list[str]]:
     """The texts of a string column (null: empty) in groups of about `max_bytes`, never splitting a text."""
     group: list[str] = []

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callfold.llm.pieces import groups_of
+from callfold.llm.pieces import emptying, groups_of
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+").findall
 
@@ -133,7 +133,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         w = shared.value
-        for batch in batches:
+        for batch in emptying(batches, _HASHES):
             found = [ngram_places(text, bits) for texts in groups_of(batch) for text in texts]
             total = np.array([w[-1] + w[places].sum() * scale(len(places)) for places in found])
             yield pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))), pa.float64())
