@@ -2,6 +2,10 @@
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame; `run` applies them to the table
 ``documents`` of a folder and keeps each stage's result under the shared checkpoint folder.
+
+All stages work on whole texts, take a null text as an empty one, and return an empty table for an
+empty one. Repeated rows and rows without ``doc_id`` count as documents of their own. All columns of
+the source stay as they are but for ``text`` and ``n_chars``, whatever their names.
 """
 
 from __future__ import annotations
@@ -33,17 +37,21 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts masked and their lengths counted anew."""
-    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """All documents, with personal data in their texts masked, and ``n_chars`` (if there is one) counted anew."""
+    masked = personal_data.mask_personal_data(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their token ids, and whether the ids decode to the text again."""
+    """All documents with ``token_ids``, and ``round_trip``: whether the ids decode to the text again.
+
+    Where the source has columns of these names, the new ones get an underscore.
+    """
     ranks = jobs.tokenizer_path("byte_bpe_50k.tiktoken")
-    back = unused_name(docs, "decoded")
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks, bytes_col=back)
+    ids, back, whole = (unused_name(docs, name) for name in ("token_ids", "decoded", "round_trip"))
+    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks, ids_col=ids), ranks, ids, back)
     same = F.col(back) == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumn("round_trip", same).drop(back)
+    return decoded.withColumn(whole, same).drop(back)
 
 
 STAGES = [
