@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callfold.llm.pieces import PieceTable, emptying, groups_of, list_column
+from callfold.llm.rows import unused_name
 
 #: How the rank files of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,6 +158,29 @@ def encode_texts(
     return docs.withColumn(ids_col, token_ids(F.col(text_col), ranks_path))
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids", bytes_col: str = "decoded"
+) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, by the same Python worker instead of one for each.
+
+    Both columns are new or replaced; a null or empty text has an empty list and no bytes.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = _loaded(ranks_path)
+        for batch in emptying(batches, bpe.pieces):
+            for texts in groups_of(batch):
+                ids = bpe.encode_batch(texts)
+                decoded = pa.array([bpe.decode(memoryview(row).cast("i").tolist()) for row in ids], pa.binary())
+                yield pa.StructArray.from_arrays([list_column(ids), decoded], ["ids", "decoded"])
+
+    names = [c for c in docs.columns if c.lower() not in (ids_col.lower(), bytes_col.lower())]
+    both = unused_name(docs, "converted")
+    found = docs.select(*names, convert(F.col(text_col)).alias(both))
+    return found.select(*names, F.col(f"{both}.ids").alias(ids_col), F.col(f"{both}.decoded").alias(bytes_col))
+
+
 def decode_tokens(df: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """`df` with the bytes of each id list in `bytes_col`: UTF-8 text again, if the ids came from one.
 

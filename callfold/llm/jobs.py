@@ -70,8 +70,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document by the byte-level BPE vocabulary, and the bytes they decode to, as digests."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks)
-    decoded = byte_bpe.decode_tokens(encoded.select("doc_id", "token_ids"), ranks)
+    decoded = byte_bpe.encode_and_decode(_table(spark, root, "documents").select("doc_id", "text"), ranks)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

@@ -53,6 +53,7 @@ def emptying[Batch](batches: Iterable[Batch], *tables: dict | PieceTable) -> Ite
     finally:
         for table in tables:
             table.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def groups_of(array: pa.Array, max_bytes: int = 1_000_000) -> Iterable[list[str]]:

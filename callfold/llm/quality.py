@@ -134,7 +134,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         w = shared.value
         for batch in emptying(batches, _HASHES):
-            found = [ngram_places(text, bits) for texts in groups_of(batch) for text in texts]
+            found = (ngram_places(text, bits) for texts in groups_of(batch) for text in texts)
             total = np.array([w[-1] + w[places].sum() * scale(len(places)) for places in found])
             yield pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))), pa.float64())
 

@@ -37,6 +37,10 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(odd, folder):
     for row in byte_bpe.decode_tokens(byte_bpe.encode_texts(odd, path), path).collect():
         assert row.token_ids == own.encode_ordinary(row.text or "")
         assert bytes(row.decoded).decode() == (row.text or "")
+    apart = byte_bpe.decode_tokens(byte_bpe.encode_texts(odd, path), path).select("doc_id", "token_ids", "decoded")
+    together = byte_bpe.encode_and_decode(odd, path)
+    assert together.columns == ["doc_id", "text", "token_ids", "decoded"]
+    assert sorted(together.drop("text").collect()) == sorted(apart.collect())
 
 
 def test_token_counts_equal_the_library(odd, folder):
