@@ -49,7 +49,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     ranks = jobs.tokenizer_path("byte_bpe_50k.tiktoken")
     ids, back, whole = (unused_name(docs, name) for name in ("token_ids", "decoded", "round_trip"))
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks, ids_col=ids), ranks, ids, back)
+    decoded = byte_bpe.encode_and_decode(docs, ranks, ids_col=ids, bytes_col=back)
     same = F.col(back) == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn(whole, same).drop(back)
 
