@@ -22,6 +22,8 @@ class FactConfig:
     start: _dt.date = _dt.date(2024, 1, 1)
     # Exclusive upper bound; None means today (UTC).
     as_of: _dt.date | None = None
+    # First day for which agent legs have start and end times.
+    legs_start: _dt.date = _dt.date(2025, 7, 1)
 
     # Outsourcing vendors whose agent legs count; exact, case-sensitive names.
     vendors: tuple[str, ...] = ("AeC", "Almacontact", "KONECTA BR", "Konecta")

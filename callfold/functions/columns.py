@@ -110,9 +110,14 @@ def day_start(d: _dt.date, data_type: T.DataType) -> Column:
     return text.cast(T.TimestampType())
 
 
+def microseconds(ts: str | Column) -> Column:
+    """Microseconds since the epoch of a timestamp without time zone, the same in every session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast(T.TimestampNTZType()), col(ts))
+
+
 def whole_seconds(ts: str | Column) -> Column:
     """Seconds since the epoch, rounded down, of a timestamp without time zone."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast(T.TimestampNTZType()), col(ts))
+    micros = microseconds(ts)
     # Subtracting the non-negative remainder makes the division exact, also before 1970.
     whole = micros - F.pmod(micros, F.lit(1_000_000))
     return (whole / F.lit(1_000_000)).cast(T.LongType())

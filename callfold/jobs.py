@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callfold.config import DEFAULT_CONFIG, FactConfig
 from callfold.operators.shaping import preview_ends, union_padded
-from callfold.plans import bots, catalog, claims, contacts, post_call, reports, segments
+from callfold.plans import bots, catalog, claims, contacts, post_call, reports, routing, segments
 from callfold.schemas import BOT_SESSIONS, CONTACT_SOURCES, DATING_COLUMNS
 from callfold.sources.landing import conform_types as conform_to_landing
 from callfold.sources.landing import serialize_nested as nested_to_text
@@ -306,6 +306,36 @@ def ticket_backlog_daily(spark: SparkSession, root: str, cfg: FactConfig | None
     return claims.ticket_backlog_daily(scan_table(spark, root, "claims"), _cfg(cfg))
 
 
+# --- timed legs -------------------------------------------------------------------------
+
+
+def queue_staffing_intervals(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Per queue and half hour: legs started, agent time and the most legs held at once, to plan staffing."""
+    return routing.staffing_intervals(scan_table(spark, root, "timed_legs"), _cfg(cfg))
+
+
+def queue_transfer_paths(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Per conversation, the queues it passed through, and how common its first and last queue are as a pair.
+
+    The pairs are stored as table ``queue_transfer_pairs`` and read from there.
+    """
+    cfg, legs = _cfg(cfg), scan_table(spark, root, "timed_legs")
+    pairs = publish_table(routing.transfer_pairs(routing.conversation_ends(legs, cfg)), "queue_transfer_pairs")
+    return routing.rank_paths(routing.transfer_paths(legs, cfg), read_published(spark, pairs))
+
+
+def bot_routing_quality(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Per bot intent and first human queue, how many conversations had to be transferred on."""
+    cfg = _cfg(cfg)
+    ends = routing.conversation_ends(scan_table(spark, root, "timed_legs"), cfg)
+    return routing.routing_quality(ends, scan_table(spark, root, "bot_sessions"), cfg)
+
+
+def bot_handoff_times(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """For each bot session handed to a human queue, the wait for an agent and the agent's queue, if one came."""
+    return routing.bot_handoffs(scan_table(spark, root, "bot_sessions"), scan_table(spark, root, "timed_legs"), _cfg(cfg))
+
+
 # --- dimensions and load checks ---------------------------------------------------------
 
 

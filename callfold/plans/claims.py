@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfold.config import FactConfig
-from callfold.functions.columns import classify, seconds_between
+from callfold.functions.columns import classify, microseconds, seconds_between
 from callfold.operators.aggregates import distinct_array, first_date, latest_non_null
 from callfold.operators.filters import calendar_filter, date_window, exclude_like, exclude_regex, rule_with_exception
 
@@ -162,9 +162,9 @@ def ticket_backlog_daily(claims: DataFrame, cfg: FactConfig) -> DataFrame:
     as_of = cfg.window_end()
     latest = F.min(
         F.struct(
-            (-F.unix_micros(F.col("created_dt").cast("timestamp"))).alias("newest"),
+            (-microseconds("created_dt")).alias("newest"),
             F.col("solved_dt").isNotNull().alias("solved"),
-            (-F.unix_micros(F.col("solved_dt").cast("timestamp"))).alias("latest_solve"),
+            (-microseconds("solved_dt")).alias("latest_solve"),
             F.col("agent_group_name").isNull().alias("no_group"),
             F.col("agent_group_name").alias("group"),
             F.to_date("solved_dt").alias("closed"),

@@ -103,6 +103,15 @@ SAVED_QUERIES = _schema(
     ("created_at", TS),
 )
 
+TIMED_LEGS = _schema(
+    ("conversation_id", S),
+    ("leg_start_datetime", TS),
+    ("leg_end_datetime", TS),
+    ("queue_name", S),
+    ("agent_bp_number", L),
+    ("originating_direction_type", S),
+)
+
 SOURCES: dict[str, T.StructType] = {
     "segments": SEGMENTS,
     "bot_sessions": BOT_SESSIONS,
@@ -113,6 +122,12 @@ SOURCES: dict[str, T.StructType] = {
     "volume_facts": VOLUME_FACTS,
     "catalog_tables": CATALOG_TABLES,
     "saved_queries": SAVED_QUERIES,
+    "timed_legs": TIMED_LEGS,
+    # Rows that arrived after the table of the same name was loaded.
+    "late_segments": SEGMENTS,
+    "late_bot_sessions": BOT_SESSIONS,
+    "late_claims": CLAIMS,
+    "late_post_call": POST_CALL,
 }
 
 # The seven contact-centre sources the fact and the load checks read.
