@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callfold.config import DEFAULT_CONFIG, FactConfig
 from callfold.operators.shaping import preview_ends, union_padded
-from callfold.plans import bots, catalog, claims, contacts, post_call, reports, routing, segments
+from callfold.plans import bots, catalog, claims, contacts, forecast, post_call, reports, routing, segments, upkeep
 from callfold.schemas import BOT_SESSIONS, CONTACT_SOURCES, DATING_COLUMNS
 from callfold.sources.landing import conform_types as conform_to_landing
 from callfold.sources.landing import serialize_nested as nested_to_text
@@ -87,6 +87,15 @@ def queue_handle_time_daily(spark: SparkSession, root: str, cfg: FactConfig | No
     return reports.queue_handle_time_daily(segments.agent_segments(scan_table(spark, root, "segments"), _cfg(cfg)))
 
 
+def queue_volume_forecast(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Each queue's daily legs forecast four weeks ahead, beside what happened and last week's number.
+
+    Legs per queue and day are stored as table ``queue_daily_legs``, from which the forecast is made.
+    """
+    daily = publish_table(forecast.daily_legs(agent_segments(spark, root, cfg)), "queue_daily_legs")
+    return forecast.volume_forecast(read_published(spark, daily))
+
+
 def queue_profile(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
     """Inbound legs per queue and vendor since the start date, with vendor family and language."""
     return reports.queue_profile(scan_table(spark, root, "segments"), _cfg(cfg))
@@ -241,6 +250,20 @@ def contact_fact_v2(spark: SparkSession, root: str, cfg: FactConfig | None = Non
     return _fact(spark, root, _cfg(cfg), "v2")
 
 
+def contact_fact_monthly_rebuild(spark: SparkSession, root: str, cfg: FactConfig | None = None, version: str = "v2") -> DataFrame:
+    """Store the contact fact by month, take in the rows that arrived late, and return the stored fact.
+
+    Only the months that late rows touch are written anew.
+    """
+    cfg, name = _cfg(cfg), f"contact_fact_monthly_{version}"
+    sources = load_sources(spark, root, FACT_SOURCES)
+    late = {source: scan_table(spark, root, f"late_{source}") for source in upkeep.CONTACT_IDS}
+    upkeep.store_fact(sources, cfg, version, name)
+    complete = {source: df.unionAll(late[source]) if source in late else df for source, df in sources.items()}
+    upkeep.refresh_fact(spark, complete, late, cfg, version, name)
+    return read_published(spark, name).drop("month")
+
+
 def _unified(spark: SparkSession, root: str, cfg: FactConfig, version: str) -> DataFrame:
     bot_rows = scan_table(spark, root, "bot_sessions")
     if version == "v1":

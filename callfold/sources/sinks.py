@@ -77,6 +77,29 @@ def publish_table(
     return PublishedTable(name, path, rows)
 
 
+def replace_partitions(spark: SparkSession, name: str, df: DataFrame, column: str, values: Sequence[str]) -> None:
+    """Replace the partitions `values` of a published table by the rows of `df`; others keep their files.
+
+    `df` may read the table itself: the new files go to a folder of their own, and each partition is
+    pointed there once all are written. A value without rows loses its partition.
+    """
+    _check_replaceable(spark, name)
+    path = f"{default_location(spark)}/{name.replace('.', '/')}/version={new_run_tag()}"
+    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
+    written = {r[0] for r in spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()}
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quoted(name)}").collect()}
+    for value in values:
+        spec = f"PARTITION (`{column}` = '{value}')"
+        place = f"LOCATION '{path}/{column}={value}'"
+        if value not in written:
+            spark.sql(f"ALTER TABLE {_quoted(name)} DROP IF EXISTS {spec}")
+        elif f"{column}={value}" in known:
+            spark.sql(f"ALTER TABLE {_quoted(name)} {spec} SET {place}")
+        else:
+            spark.sql(f"ALTER TABLE {_quoted(name)} ADD {spec} {place}")
+    spark.catalog.refreshTable(name)
+
+
 def read_published(spark: SparkSession, table: PublishedTable | str) -> DataFrame:
     if isinstance(table, PublishedTable):
         return spark.read.parquet(table.path)

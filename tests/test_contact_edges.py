@@ -1,6 +1,7 @@
 """Hand-derived edge cases of the contact-fact build, including where the two builds differ."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
@@ -470,3 +471,18 @@ def test_longest_queue_gives_the_reporting_market_of_stored_contacts(spark):
         ("c1", "Q1", "CL", "CL"),
         ("c2", "Q1", "", "SSC"),
     ]
+
+
+def test_the_latest_ticket_record_is_the_same_in_a_session_with_daylight_saving(spark):
+    """02:30 doesn't exist on that day in New York; as a zoned time it would come after 03:10."""
+    day = dt.datetime(2024, 3, 10)
+    records = [("old", day.replace(hour=2, minute=30)), ("new", day.replace(hour=3, minute=10))]
+    rows = [{"agent_group_name": group, "created_dt": created, "solved_dt": None} for group, created in records]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found = claims.ticket_backlog_daily(b.claims(spark, *rows), replace(CFG, as_of=dt.date(2024, 3, 11))).collect()
+            assert [r.agent_group_name for r in found] == ["new"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
