@@ -112,7 +112,9 @@ def day_start(d: _dt.date, data_type: T.DataType) -> Column:
 
 def microseconds(ts: str | Column) -> Column:
     """Microseconds since the epoch of a timestamp without time zone, the same in every session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast(T.TimestampNTZType()), col(ts))
+    # `timestamp_diff` would read the time in the session's zone, where some times exist twice or not at all.
+    since = (col(ts) - F.lit(EPOCH_NTZ).cast(T.TimestampNTZType())).cast("interval second")
+    return (since.cast("decimal(20,6)") * 1_000_000).cast(T.LongType())
 
 
 def whole_seconds(ts: str | Column) -> Column:
