@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callfold.config import DEFAULT_CONFIG, FactConfig
 from callfold.operators.shaping import preview_ends, union_padded
-from callfold.plans import bots, catalog, claims, contacts, forecast, post_call, reports, routing, segments, upkeep
+from callfold.plans import bots, catalog, claims, contacts, forecast, handle_times, post_call, queue_names, reports, routing, segments, upkeep
 from callfold.schemas import BOT_SESSIONS, CONTACT_SOURCES, DATING_COLUMNS
 from callfold.sources.landing import conform_types as conform_to_landing
 from callfold.sources.landing import serialize_nested as nested_to_text
@@ -87,6 +87,20 @@ def queue_handle_time_daily(spark: SparkSession, root: str, cfg: FactConfig | No
     return reports.queue_handle_time_daily(segments.agent_segments(scan_table(spark, root, "segments"), _cfg(cfg)))
 
 
+def queue_name_suggestions(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """For every queue that the queue dimension lacks, the most similar name that it has."""
+    return queue_names.suggestions(unmatched_queues(spark, root, cfg), scan_table(spark, root, "skill_dim"))
+
+
+def handle_time_percentiles(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Typical and extreme handle times per queue and month, from summaries stored per queue and day.
+
+    The summaries are stored as table ``queue_handle_times``.
+    """
+    summaries = publish_table(handle_times.daily_summaries(agent_segments(spark, root, cfg)), "queue_handle_times")
+    return handle_times.monthly_percentiles(read_published(spark, summaries))
+
+
 def queue_volume_forecast(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
     """Each queue's daily legs forecast four weeks ahead, beside what happened and last week's number.
 
@@ -110,7 +124,7 @@ def queue_zones(spark: SparkSession, root: str, cfg: FactConfig | None = None) -
 def _human(
     spark: SparkSession, root: str, cfg: FactConfig, version: str, bot_rows: DataFrame | None = None
 ) -> DataFrame:
-    legs = segments.agent_segments(scan_table(spark, root, "segments"), cfg)
+    legs = segments.agent_segments(scan_table(spark, root, "segments"), cfg, by_conversation=True)
     enriched = segments.enrich_segments(legs, scan_table(spark, root, "skill_dim"), cfg)
     if bot_rows is None:
         bot_rows = scan_table(spark, root, "bot_sessions")

@@ -188,7 +188,7 @@ def backfill_market(contacts: DataFrame) -> DataFrame:
 def _calls_and_cases(
     sources: dict[str, DataFrame], cfg: FactConfig, version: str, first_leg_only: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    legs = agent_segments(sources["segments"], cfg)
+    legs = agent_segments(sources["segments"], cfg, by_conversation=True)
     if first_leg_only:
         # Queue attributes repeat legs at most; they decide neither the first queue nor the contacts.
         legs = legs.withColumns({name: typed_null("string") for name in LEG_ATTRIBUTES})

@@ -37,14 +37,16 @@ def kept_legs(segments: DataFrame, cfg: FactConfig) -> DataFrame:
     )
 
 
-def agent_segments(segments: DataFrame, cfg: FactConfig) -> DataFrame:
+def agent_segments(segments: DataFrame, cfg: FactConfig, by_conversation: bool = False) -> DataFrame:
     """The distinct kept legs.
 
     Handle time is talk plus held time (NULL counting as zero), so legs with equal
-    handle time but a different talk/held split merge into one.
+    handle time but a different talk/held split merge into one. Ask for them `by_conversation`
+    where a rollup per conversation follows: equal legs share a conversation, so one shuffle then
+    serves both. Otherwise repeats are removed before the shuffle too, and legs without an id are spread.
     """
-    # Equal legs share a conversation, so this one shuffle also serves the rollup per conversation.
-    return dedup_rows(kept_legs(segments, cfg).repartition("conversation_id"))
+    legs = kept_legs(segments, cfg)
+    return dedup_rows(legs.repartition("conversation_id") if by_conversation else legs)
 
 
 def queue_dimension(skill_dim: DataFrame) -> DataFrame:
