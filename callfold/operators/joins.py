@@ -1,9 +1,9 @@
 """Equi-joins of the contact-fact build.
 
 Joins are plain equi-joins: Spark broadcasts a side that is small enough and otherwise shuffles both.
-In the full outer join, rows of the repeating side without a key can never match, so they pass beside
-the shuffle instead of piling up in one task; equal rows of that side are counted before the join and
-repeated after it, so a key carried by many rows isn't buffered.
+In the full outer join, rows of the repeating side without a key can never match, so they are spread
+by their content instead of piling up in one task; equal rows of that side are counted before the join
+and repeated after it, so a key carried by many rows isn't buffered.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callfold.functions.columns import array_element, trim_space
-from callfold.operators.shaping import union_padded
+
 
 def lookup_trimmed(
     df: DataFrame,
@@ -67,8 +67,8 @@ def reconcile_outer(
     only, the right only or both. The label tests the key, so a left row with a
     NULL key is labelled right-only, as the contact labels require.
 
-    `left` is a rollup with few rows per key, and is read once. `right` may repeat rows and have many
-    without a key; its columns must be of types that can be grouped.
+    `left` is a rollup with few rows per key. `right` may repeat rows and have many without a key; its
+    columns must be of types that can be grouped. Both are read once.
     """
     left_only, right_only, both = labels
     lk, rk = "__left_key", "__right_key"
@@ -77,11 +77,13 @@ def reconcile_outer(
     lsel = left.select(F.col(key).alias(lk), *[F.col(c).alias("__l_" + c) for c in lcols])
     rsel = right.select(F.col(key).alias(rk), *[F.col(c).alias("__r_" + c) for c in rcols])
 
-    counted = rsel.where(F.col(rk).isNotNull()).groupBy(*rsel.columns).agg(F.count(F.lit(1)).alias("__n"))
-    matched = lsel.join(counted, F.col(lk) == F.col(rk), "full")
+    counted = rsel.groupBy(*rsel.columns).agg(F.count(F.lit(1)).alias("__n"))
+    place = F.concat(F.lit("no key "), F.xxhash64(*rsel.columns).cast("string"))
+    counted = counted.withColumn("__place", F.coalesce(F.col(rk).cast("string"), place))
+    same = (F.col(lk).cast("string") == F.col("__place")) & F.col(rk).isNotNull()
+    matched = lsel.join(counted, same, "full")
     copies = F.sequence(F.lit(1), F.coalesce(F.col("__n"), F.lit(1)).cast("int"))
-    repeated = matched.withColumn("__copy", F.explode(copies)).drop("__n", "__copy")
-    stacked = union_padded(repeated, rsel.where(F.col(rk).isNull()))
+    repeated = matched.withColumn("__copy", F.explode(copies))
 
     out: list[Column] = [F.coalesce(F.col(lk), F.col(rk)).alias(key)]
     for c in shared:
@@ -95,4 +97,4 @@ def reconcile_outer(
             .otherwise(F.lit(both))
             .alias(label)
         )
-    return stacked.select(*out)
+    return repeated.select(*out)
