@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callfold.config import DEFAULT_CONFIG, FactConfig
 from callfold.operators.shaping import preview_ends, union_padded
-from callfold.plans import bots, catalog, claims, contacts, forecast, handle_times, post_call, queue_names, reports, routing, segments, upkeep
+from callfold.plans import bots, catalog, claims, contacts, forecast, handle_times, journeys, post_call, queue_names, reports, routing, segments, upkeep
 from callfold.schemas import BOT_SESSIONS, CONTACT_SOURCES, DATING_COLUMNS
 from callfold.sources.landing import conform_types as conform_to_landing
 from callfold.sources.landing import serialize_nested as nested_to_text
@@ -338,6 +338,13 @@ def bot_recontact_rate(spark: SparkSession, root: str, cfg: FactConfig | None =
     return bots.recontact_rate(scan_table(spark, root, "bot_sessions"), _cfg(cfg))
 
 
+def customer_journeys(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Each customer's contacts joined into journeys that end after a quiet week, with agent time and reasons."""
+    cfg = _cfg(cfg)
+    contacts_made = bots.customer_contacts(scan_table(spark, root, "bot_sessions"), cfg)
+    return journeys.customer_journeys(contacts_made, agent_segments(spark, root, cfg), scan_table(spark, root, "post_call"), cfg)
+
+
 def ticket_backlog_daily(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
     """Per day and support group, the tickets still open at the end of the day and their mean age."""
     return claims.ticket_backlog_daily(scan_table(spark, root, "claims"), _cfg(cfg))

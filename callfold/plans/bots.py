@@ -99,6 +99,15 @@ def contained_sessions_v2(daily: DataFrame) -> DataFrame:
     )
 
 
+def customer_contacts(bot_sessions: DataFrame, cfg: FactConfig) -> DataFrame:
+    """Per customer and conversation: ``at``, its first session, and whether the bot handled all of it alone (``contained``)."""
+    rows = _inbound_in_window(bot_sessions, cfg).where("conversation_id is not null and customer_id is not null")
+    alone = F.coalesce((F.col("is_voicebot") == 1) & (F.col("is_has_queue") == 0), F.lit(False))
+    return rows.groupBy("customer_id", "conversation_id").agg(
+        F.min("conversation_start_datetime").alias("at"), F.min(alone).alias("contained")
+    )
+
+
 def recontact_rate(bot_sessions: DataFrame, cfg: FactConfig, days: int = 7) -> DataFrame:
     """Per month and containment: how many bot contacts the same customer follows up within `days` days.
 
@@ -107,12 +116,7 @@ def recontact_rate(bot_sessions: DataFrame, cfg: FactConfig, days: int = 7) -> D
     the customer's next active day, so customers are compared day by day and none needs one task for
     all of their contacts.
     """
-    rows = _inbound_in_window(bot_sessions, cfg).where("conversation_id is not null and customer_id is not null")
-    alone = F.coalesce((F.col("is_voicebot") == 1) & (F.col("is_has_queue") == 0), F.lit(False))
-    contacts = rows.groupBy("customer_id", "conversation_id").agg(
-        F.min("conversation_start_datetime").alias("at"), F.min(alone).alias("contained")
-    )
-    contacts = contacts.withColumn("day", F.to_date("at"))
+    contacts = customer_contacts(bot_sessions, cfg).withColumn("day", F.to_date("at"))
     active = contacts.groupBy("customer_id", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     following = F.lead("first").over(Window.partitionBy("customer_id").orderBy("day"))
     active = active.select("customer_id", "day", "last", following.alias("next"))

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from callfold.plans import bots, claims, contacts, post_call, reports, segments
+from callfold.plans import bots, claims, contacts, journeys, post_call, reports, segments
 from tests import builders as b
 from tests.builders import CFG, DAY, NOON
 
@@ -486,3 +486,15 @@ def test_the_latest_ticket_record_is_the_same_in_a_session_with_daylight_saving(
             assert [r.agent_group_name for r in found] == ["new"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_journey_ends_after_more_than_a_quiet_week(spark):
+    week = dt.timedelta(days=7)
+    times = {"a": NOON - 2 * week, "b": NOON - week, "c": NOON + dt.timedelta(seconds=1)}
+    contacts_made = bots.customer_contacts(b.bot_sessions(spark, *[{"conversation_id": c, "conversation_start_datetime": t} for c, t in times.items()]), CFG)
+    legs = segments.agent_segments(b.segments(spark, {"conversation_id": "b"}, {"conversation_id": "b", "talk_time_second": 5}), CFG)
+    calls = b.post_call(spark, *[{"conversation_id": c, "first_category": f} for c, f in (("a", "Z"), ("b", "A"), ("b", None), ("b", "Z"))])
+    found = journeys.customer_journeys(contacts_made, legs, calls, replace(CFG, start=dt.date(2023, 1, 1)))
+    # The first contact lies before the history window, so the week counts from the second.
+    expected = [(times["b"], times["b"], 1, 1, 105, ["A", "Z"]), (times["c"], times["c"], 1, 0, 0, [])]
+    assert sorted(tuple(r)[1:] for r in found.collect()) == expected
