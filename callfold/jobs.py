@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callfold.config import DEFAULT_CONFIG, FactConfig
 from callfold.operators.shaping import preview_ends, union_padded
-from callfold.plans import bots, catalog, claims, contacts, forecast, handle_times, journeys, post_call, queue_names, reports, routing, segments, upkeep
+from callfold.plans import bots, catalog, claims, contacts, forecast, handle_times, journeys, post_call, queue_names, reports, routing, segments, tag_sets, transfer_flow, upkeep
 from callfold.schemas import BOT_SESSIONS, CONTACT_SOURCES, DATING_COLUMNS
 from callfold.sources.landing import conform_types as conform_to_landing
 from callfold.sources.landing import serialize_nested as nested_to_text
@@ -350,6 +350,11 @@ def ticket_backlog_daily(spark: SparkSession, root: str, cfg: FactConfig | None
     return claims.ticket_backlog_daily(scan_table(spark, root, "claims"), _cfg(cfg))
 
 
+def ticket_tag_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of tags that tickets often carry together, and whether more often than by chance."""
+    return tag_sets.frequent_tag_sets(scan_table(spark, root, "claims"))
+
+
 # --- timed legs -------------------------------------------------------------------------
 
 
@@ -368,6 +373,16 @@ def queue_transfer_paths(spark: SparkSession, root: str, cfg: FactConfig | None
     return routing.rank_paths(routing.transfer_paths(legs, cfg), read_published(spark, pairs))
 
 
+def queue_transfer_flow(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Queues with the share of transfer traffic that ends up with them when whole chains are followed.
+
+    The transfers between queues are stored as table ``queue_moves`` and read from there.
+    """
+    paths = routing.transfer_paths(scan_table(spark, root, "timed_legs"), _cfg(cfg))
+    moves = publish_table(transfer_flow.queue_moves(paths), "queue_moves")
+    return transfer_flow.transfer_flow(read_published(spark, moves))
+
+
 def bot_routing_quality(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
     """Per bot intent and first human queue, how many conversations had to be transferred on."""
     cfg = _cfg(cfg)
