@@ -19,6 +19,7 @@ from callfold.sources.landing import serialize_nested as nested_to_text
 from callfold.sources.sinks import query_to_table as store_query_result
 from callfold.sources.sinks import publish_table, read_published, rewrite_table, sample_ingest
 from callfold.sources.tables import load_sources, scan_table, table_path
+from callfold.streaming import contained_sessions
 from callfold.streaming.load_audit import read_running_counts, start_load_audit_stream
 
 FACT_SOURCES = ("segments", "skill_dim", "bot_sessions", "claims", "post_call", "skill_country")
@@ -373,6 +374,13 @@ def queue_transfer_paths(spark: SparkSession, root: str, cfg: FactConfig | None
     return routing.rank_paths(routing.transfer_paths(legs, cfg), read_published(spark, pairs))
 
 
+def contained_sessions_stream(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
+    """Follow bot sessions and agent legs as streams until caught up; bot-handled sessions and whether an agent took them up."""
+    query, table = contained_sessions.start_stream(spark, table_path(root, "bot_sessions"), table_path(root, "timed_legs"), _cfg(cfg))
+    query.awaitTermination()
+    return contained_sessions.read_sessions(spark, table)
+
+
 def queue_transfer_flow(spark: SparkSession, root: str, cfg: FactConfig | None = None) -> DataFrame:
     """Queues with the share of transfer traffic that ends up with them when whole chains are followed.
 

@@ -67,14 +67,21 @@ def first_build_markets(bot_sessions: DataFrame) -> DataFrame:
     )
 
 
+def contained_rows(bot_sessions: DataFrame, cfg: FactConfig) -> DataFrame:
+    """Inbound voice and messaging sessions in the window whose own flags say bot-only, with all their columns."""
+    return value_filter(
+        _inbound_in_window(bot_sessions, cfg),
+        equals={"is_voicebot": 1, "is_has_queue": 0},
+        allow={"channel_type": ("voice", "message")},
+    )
+
+
 def contained_sessions_v1(bot_sessions: DataFrame, cfg: FactConfig) -> DataFrame:
     """First build: raw inbound bot-only sessions in the window on the voice and messaging channels.
 
     One row per kept input row; messaging is relabelled ``bot_wsp``.
     """
-    rows = _inbound_in_window(bot_sessions, cfg)
-    rows = value_filter(rows, equals={"is_voicebot": 1, "is_has_queue": 0}, allow={"channel_type": ("voice", "message")})
-    return rows.select(
+    return contained_rows(bot_sessions, cfg).select(
         "conversation_id",
         F.to_date("conversation_start_datetime").alias("call_date"),
         "market_code",

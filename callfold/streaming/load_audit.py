@@ -27,11 +27,11 @@ class StreamLocations:
     table: str
 
 
-def stream_locations(spark: SparkSession, source: str, name: str, *params: object) -> StreamLocations:
+def stream_locations(spark: SparkSession, source: str, name: str, *params: object, table: str = "counts") -> StreamLocations:
     """Stable folders for one stream: the same source and parameters resume the same state."""
     key = hashlib.sha1("|".join([source, *map(str, params)]).encode()).hexdigest()[:16]
     base = f"{shared_root(spark)}/streams/{name}/{key}"
-    return StreamLocations(checkpoint=f"{base}/checkpoint", table=f"{base}/counts")
+    return StreamLocations(checkpoint=f"{base}/checkpoint", table=f"{base}/{table}")
 
 
 def stream_source(spark: SparkSession, source: str, schema: T.StructType) -> tuple[str, str | None]:
