@@ -7,6 +7,7 @@ results.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
@@ -43,6 +44,16 @@ class PieceTable:
         return [b"".join(map(known, pieces)) for pieces in texts]
 
 
+def give_back(*tables: dict | PieceTable) -> None:
+    """Empty the tables and return the worker's free memory to the machine."""
+    for table in tables:
+        table.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it, and needs it
+    if trim:
+        trim(0)
+
+
 def emptying[Batch](batches: Iterable[Batch], *tables: dict | PieceTable) -> Iterator[Batch]:
     """The batches of a task; the tables are emptied after the last one.
 
@@ -51,9 +62,7 @@ def emptying[Batch](batches: Iterable[Batch], *tables: dict | PieceTable) -> Ite
     try:
         yield from batches
     finally:
-        for table in tables:
-            table.clear()
-        pa.default_memory_pool().release_unused()
+        give_back(*tables)
 
 
 def groups_of(array: pa.Array, max_bytes: int = 1_000_000) -> Iterable[list[str]]:

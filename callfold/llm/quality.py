@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callfold.llm.pieces import emptying, groups_of
+from callfold.llm.pieces import emptying, give_back, groups_of
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+").findall
 
@@ -68,21 +68,22 @@ def scale(n_ngrams: int) -> float:
     return 10.0 / max(n_ngrams, 20)
 
 
-def learn(texts: list[str], labels: list[int], settings: TrainingSettings) -> np.ndarray:
+def learn(texts: Iterable[str], labels: Iterable[int], settings: TrainingSettings) -> np.ndarray:
     """Weights after `epochs` passes over the texts in the order given; the last one is the intercept."""
     size = 1 << settings.bits
     z, n = np.zeros(size + 1), np.zeros(size + 1)
     rows = []
     for text, label in zip(texts, labels, strict=True):
         places, counts = np.unique(ngram_places(text, settings.bits), return_counts=True)
-        rows.append((np.append(places, size), np.append(counts * scale(counts.sum()), 1.0), label))
+        rows.append((np.append(places, np.uint32(size)), counts.astype(np.uint32), label))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - settings.l1, 0)
         return -shrunk / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
 
     for _ in range(settings.epochs):
-        for places, values, label in rows:
+        for places, counts, label in rows:
+            values = np.append(counts * scale(counts.sum()), 1.0)
             w = weights(z[places], n[places])
             gradient = (1 / (1 + np.exp(-np.clip(w @ values, -35, 35))) - label) * values
             seen = n[places]
@@ -103,7 +104,8 @@ def train(labelled: DataFrame, settings: TrainingSettings | None = None) -> np.n
 
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("mix", "ascending"), ("label", "ascending")])
-        found = learn(shard["text"].to_pylist(), shard["label"].to_pylist(), settings)
+        found = learn((text.as_py() for text in shard["text"]), shard["label"].to_pylist(), settings)
+        give_back(_HASHES)
         return pa.table({"weights": [found.astype("<f8").tobytes()], "n": [len(shard)]})
 
     parts = rows.groupBy("shard").applyInArrow(fit, "weights binary, n bigint").collect()  # one row per shard
