@@ -143,7 +143,8 @@ def near_links(prints: DataFrame, max_distance: int, block: int = BLOCK) -> Data
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
     )
-    dealt = keyed.join(sizes.select("bucket", blocks.alias("blocks")), "bucket")
+    # Spark takes the exploded keys for no larger than the fingerprints, and would gather them on the driver.
+    dealt = keyed.join(sizes.select("bucket", blocks.alias("blocks")).hint("merge"), "bucket")
     dealt = dealt.select("bucket", F.explode(met).alias("pair"), "print").select("bucket", "pair.*", "print")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -165,6 +165,12 @@ def test_large_buckets_dealt_into_blocks_lose_no_link(spark):
     assert (groups.count(), groups.select("component").distinct().count()) == (len(values), 1)
 
 
+def test_bucket_keys_are_not_gathered_on_the_driver(spark):
+    df = spark.range(100).selectExpr("xxhash64(id) AS print")
+    links = simhash.near_links(df, 4)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_print_within_the_distance_shares_a_bucket():
     rng = random.Random(1)
     for distance in (0, 1, 2, 3, 4, 6):
