@@ -19,10 +19,10 @@ import os
 import re
 import struct
 import uuid
-from array import array
-from collections.abc import Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 from xxhash import xxh64_intdigest
 
-from callfold.llm.pieces import PieceTable, groups_of
+from callfold.llm.pieces import groups_of
 
 #: Uncompressed bytes after which a frame is closed; a longer document has a frame of its own.
 FRAME_BYTES = 1 << 18
@@ -67,9 +67,9 @@ PRE_TOKENIZER = {
     ],
 }
 
-#: Texts of ASCII and the letters of Latin-1, and `LETTERS_OR_SIGNS` for them in lower case.
+#: Texts of ASCII and the letters of Latin-1, and `LETTERS_OR_SIGNS` or a line end for them in lower case.
 PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*").fullmatch
-PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+").findall
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+|\n").findall
 
 
 def _checksum(data: bytes) -> int:
@@ -157,12 +157,47 @@ class FrameReader:
             yield None if self.doc_ids[i] == NO_ID else int(self.doc_ids[i]), start, data
 
 
+def _gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of `ids` with these starts and lengths, joined."""
+    ends = np.cumsum(lengths)
+    return ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+class IdTable:
+    """Token ids of pieces of text, each distinct piece encoded once.
+
+    `encode_new` gets a list of distinct pieces and returns their ids, joined, and how many each has.
+    The table forgets all pieces when it has more than `limit`; that costs time, never results.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 300_000):
+        self._encode_new = encode_new
+        self._limit = limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = defaultdict(count().__next__)  # a new piece gets the next number
+        self._ids, self._lengths = np.array([], "<u4"), np.array([], np.int64)
+
+    def look_up(self, pieces: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, joined, and how many each piece has."""
+        if len(self._numbers) > self._limit:
+            self._forget()
+        known = len(self._numbers)
+        numbers = np.fromiter(map(self._numbers.__getitem__, pieces), np.int64)
+        if len(self._numbers) > known:
+            ids, lengths = self._encode_new(list(islice(self._numbers, known, None)))
+            self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
+        lengths = self._lengths[numbers]
+        return _gather(self._ids, (np.cumsum(self._lengths) - self._lengths)[numbers], lengths), lengths
+
+
 class WordEncoder:
-    """Encodes texts with the tokenizers library, each distinct part of a text once.
+    """Encodes texts with the tokenizers library, each distinct word of a text once.
 
     If the tokenizer ignores case and cuts texts by `LETTERS_OR_SIGNS`, words of ASCII and Latin
-    letters are cut and put in lower case here, and only the merging is left to the library. All
-    other words, and those with one of the tokenizer's added tokens, go to it as they are.
+    letters are put in lower case and cut here, and only the merging of their parts is left to the
+    library. All other words, and those with one of the tokenizer's added tokens, go to it as they are.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -174,36 +209,62 @@ class WordEncoder:
         with open(tokenizer_path, "rb") as file:
             rules = json.load(file)
         self._added = [token["content"] for token in rules["added_tokens"]]
+        # The ids of parts merged in one call are told apart by the suffix that ends each part.
+        suffix, tokens = rules["model"].get("end_of_word_suffix"), self._tokenizer.get_vocab()
         self._cuts = (rules["normalizer"], rules["pre_tokenizer"]) == (NORMALIZER, PRE_TOKENIZER)
-        # An added token that looks like a part would be taken for one.
-        self._cuts = self._cuts and not any(PARTS(token) == [token] for token in self._added)
-        self._table = PieceTable(self._encode_new)
+        self._cuts = self._cuts and bool(suffix) and all(c in tokens and c + suffix in tokens for c in ByteLevel.alphabet())
+        if self._cuts:
+            self._is_last = np.zeros(max(tokens.values()) + 1, bool)
+            self._is_last[[number for token, number in tokens.items() if token.endswith(suffix)]] = True
+            (self._line_end,) = self._merger.encode("\n").ids
+        self._parts = IdTable(self._merge)
+        self._table = IdTable(self._encode_new)
 
     def _is_plain(self, text: str) -> bool:
         return self._cuts and PLAIN(text) is not None and not any(token in text for token in self._added)
 
-    def _parts(self, text: str) -> list[str]:
+    def _words(self, text: str) -> list[str]:
+        """The words of a text: plain ones in lower case, others as they are after a space."""
         if self._is_plain(text):
-            return PARTS(text.lower())
-        parts = []
-        for word in WORDS(text):
-            if self._is_plain(word):
-                parts += PARTS(word.lower())
-            else:
-                parts.append(word)
-        return parts
-
-    def _encode_new(self, parts: Sequence[str]) -> list[bytes]:
-        ids = {}
-        plain = {part for part in parts if self._is_plain(part)}
-        for tokenizer, some in (self._merger, list(plain)), (self._tokenizer, [p for p in parts if p not in plain]):
-            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)  # without offsets into the text
-            ids.update((part, array("I", one.ids).tobytes()) for part, one in zip(some, found, strict=True))
-        return [ids[part] for part in parts]
+            return text.lower().split()
+        return [word.lower() if self._is_plain(word) else f" {word}" for word in WORDS(text)]
+
+    def _merge(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        (found,) = self._merger.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        return ids, np.diff(np.flatnonzero(self._is_last[ids]), prepend=-1)
+
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        other = np.array([word[0] == " " for word in words])
+        ids, _ = self._parts.look_up(PARTS("".join([f"{word}\n" for word in words if word[0] != " "])))
+        ends = ids == self._line_end if self._cuts else np.array([], bool)  # no word has a line end in it
+        lengths = np.zeros(len(words), np.int64)
+        lengths[~other] = np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        ids = ids[~ends]
+        if other.any():
+            # Without offsets into the text, which take time.
+            found = self._tokenizer.encode_batch_fast([word[1:] for word in words if word[0] == " "], add_special_tokens=False)
+            lengths[other] = [len(one.ids) for one in found]
+            starts = np.zeros(len(words), np.int64)
+            for some, first in (~other, 0), (other, len(ids)):
+                starts[some] = first + np.cumsum(lengths[some]) - lengths[some]
+            ids = _gather(np.concatenate([ids, *[np.array(one.ids, "<u4") for one in found]]), starts, lengths)
+        return ids, lengths
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids (as unsigned 32-bit numbers) of whole texts."""
-        return self._table.encode_batch(map(self._parts, texts))
+        counts = []
+
+        def words() -> Iterator[list[str]]:  # one text at a time, so that its words are still in the processor's cache
+            for text in texts:
+                found = self._words(text)
+                counts.append(len(found))
+                yield found
+
+        ids, lengths = self._table.look_up(chain.from_iterable(words()))
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts, dtype=np.int64)] * 4
+        data = ids.tobytes()
+        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
 
 _encoder = lru_cache(maxsize=2)(WordEncoder)

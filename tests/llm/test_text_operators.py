@@ -81,6 +81,20 @@ def test_random_mixtures_are_tokenized_as_by_the_libraries(folder):
     assert [np.frombuffer(ids, "<i4").tolist() for ids in found] == [own.encode_ordinary(t) for t in texts]
 
 
+def test_word_encoder_merges_each_distinct_part_once_and_may_forget(folder):
+    path = f"{folder}/word_bpe_49k.json"
+    texts = ["Unseenly, unseenly. UNSEENLY!", "<|STARTOFTEXT|> unseenly", "", "日本 unseenly <|endoftext|>x"]
+    expected = [e.ids for e in tokenizers.Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    encoder = token_files.WordEncoder(path)
+    merged = []
+    merge = encoder._merge
+    encoder._parts = token_files.IdTable(lambda parts: merged.extend(parts) or merge(parts))
+    for limit in 300_000, 0:
+        encoder._table = token_files.IdTable(encoder._encode_new, limit)
+        assert [np.frombuffer(encoder.encode([text])[0], "<u4").tolist() for text in texts] == expected
+    assert merged.count("unseenly") == 1
+
+
 #: Made-up identifiers, plain and disguised, each with the spans that should be found.
 IDENTIFIERS = [
     ("mail a.b@example.com now", ["email:a.b@example.com"]),
