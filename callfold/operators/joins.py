@@ -59,6 +59,7 @@ def reconcile_outer(
     shared: Sequence[str] = (),
     label: str | None = None,
     labels: tuple[str, str, str] = ("left", "right", "both"),
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Full outer join on `key` (any multiplicity on either side); shared columns prefer the left value.
 
@@ -69,6 +70,10 @@ def reconcile_outer(
 
     `left` is a rollup with few rows per key. `right` may repeat rows and have many without a key; its
     columns must be of types that can be grouped. Both are read once.
+
+    `rollup` holds at most one row per key, whose columns are attached to the output as `attach_rollup`
+    does. Both sides take them before they meet, while they still lie by key: attached afterwards, they
+    would need the joined rows, the widest of all, moved once more.
     """
     left_only, right_only, both = labels
     lk, rk = "__left_key", "__right_key"
@@ -80,6 +85,15 @@ def reconcile_outer(
     counted = rsel.groupBy(*rsel.columns).agg(F.count(F.lit(1)).alias("__n"))
     place = F.concat(F.lit("no key "), F.xxhash64(*rsel.columns).cast("string"))
     counted = counted.withColumn("__place", F.coalesce(F.col(rk).cast("string"), place))
+    attached = [c for c in rollup.columns if c != key] if rollup is not None else []
+    if rollup is not None:
+
+        def looked_up(name: str) -> DataFrame:
+            return rollup.select(F.col(key).cast("string").alias("__rollup_key"), F.struct(*attached).alias(name))
+
+        lsel = lsel.join(looked_up("__l_rollup"), F.col(lk).cast("string") == F.col("__rollup_key"), "left").drop("__rollup_key")
+        found = (F.col("__place") == F.col("__rollup_key")) & F.col(rk).isNotNull()
+        counted = counted.join(looked_up("__r_rollup"), found, "left").drop("__rollup_key")
     same = (F.col(lk).cast("string") == F.col("__place")) & F.col(rk).isNotNull()
     matched = lsel.join(counted, same, "full")
     copies = F.sequence(F.lit(1), F.coalesce(F.col("__n"), F.lit(1)).cast("int"))
@@ -97,4 +111,5 @@ def reconcile_outer(
             .otherwise(F.lit(both))
             .alias(label)
         )
+    out += [F.coalesce("__l_rollup", "__r_rollup").getField(c).alias(c) for c in attached]
     return repeated.select(*out)

@@ -31,7 +31,7 @@ from callfold.plans.bots import (
 from callfold.plans.claims import case_rollup, eligible_claims
 from callfold.plans.post_call import post_call_rollup
 from callfold.plans.segments import LEG_ATTRIBUTES, agent_segments, enrich_segments, human_conversations
-from callfold.schemas import ALL_AGENTS, FACT_COLUMNS, skill_lookup_type
+from callfold.schemas import FACT_COLUMNS, skill_lookup_type
 
 HUMAN, NOT_HUMAN, BOTH = "HUMAN", "NOT_HUMAN", "BOTH"
 UNIFIED_COLUMNS = (
@@ -48,13 +48,16 @@ UNIFIED_COLUMNS = (
 STRINGS = T.ArrayType(T.StringType(), True)
 
 
-def unify_contacts(human: DataFrame, contained: DataFrame, version: str) -> DataFrame:
+def unify_contacts(
+    human: DataFrame, contained: DataFrame, version: str, categories: DataFrame | None = None
+) -> DataFrame:
     """Full join of human conversations and bot-only sessions on the conversation id.
 
     Each row is labelled HUMAN, NOT_HUMAN or BOTH; the label tests the ids, so
     a human row with a NULL id is NOT_HUMAN. The human date, market and
     message type win over the bot's. In the first build only voice sessions
     are joined and messaging-bot sessions are appended as their own rows.
+    With `categories`, one row per conversation id, every contact also gets those of its id.
     """
     h = human.select(
         "conversation_id",
@@ -78,7 +81,8 @@ def unify_contacts(human: DataFrame, contained: DataFrame, version: str) -> Data
         "cat_bot",
     )
     lookup_type = skill_lookup_type(version)
-    joined = reconcile_outer(h, b, "conversation_id", label="is_human", labels=(HUMAN, NOT_HUMAN, BOTH))
+    joined = reconcile_outer(h, b, "conversation_id", label="is_human", labels=(HUMAN, NOT_HUMAN, BOTH), rollup=categories)
+    attached = [c for c in categories.columns if c != "conversation_id"] if categories is not None else []
     unified = joined.select(
         F.col("conversation_id").cast("string").alias("conversation_id"),
         first_present("h_call_date", "b_call_date").alias("call_date"),
@@ -89,6 +93,7 @@ def unify_contacts(human: DataFrame, contained: DataFrame, version: str) -> Data
         "cat_bot",
         "is_human",
         F.col("skill_lookup").cast(lookup_type).alias("skill_lookup"),
+        *attached,
     )
     if appended is not None:
         bot_rows = appended.select(
@@ -102,6 +107,8 @@ def unify_contacts(human: DataFrame, contained: DataFrame, version: str) -> Data
             F.lit(NOT_HUMAN).alias("is_human"),
             typed_null(lookup_type).alias("skill_lookup"),
         )
+        if categories is not None:
+            bot_rows = attach_rollup(bot_rows, categories, "conversation_id")
         unified = unified.unionByName(bot_rows)
     return unified
 
@@ -137,26 +144,19 @@ def stacked_contacts(unified: DataFrame, cases: DataFrame, version: str) -> Data
     return union_padded(calls, _cases_as_contacts(cases, version))
 
 
-def categorize_contacts(unified: DataFrame, cases: DataFrame, pca: DataFrame, version: str) -> DataFrame:
-    """Attach post-call categories and stack the tickets.
+def categorize_contacts(unified: DataFrame, cases: DataFrame, categories: DataFrame, version: str) -> DataFrame:
+    """Stack the tickets under calls and bot sessions that already have their post-call categories.
 
-    First build: calls get their categories, then tickets are stacked without
-    any. Second build: tickets are stacked first, so a ticket whose id equals a
-    post-call id gets categories, and its own subtype wins for ``cat_pca``.
+    First build: tickets are stacked without any. Second build: a ticket whose id equals a post-call id
+    gets categories too, and its own subtype wins for ``cat_pca``.
     """
-    cats = _pca_columns(pca)
+    calls = unified.withColumnRenamed("pca_first_category", "cat_pca")
+    tickets = _cases_as_contacts(cases, version)
     if version == "v1":
-        calls = attach_rollup(unified, cats, "conversation_id").withColumnRenamed("pca_first_category", "cat_pca")
-        tickets = _cases_as_contacts(cases, version).select(
-            "*",
-            typed_null("string").alias("second_category"),
-            typed_null("string").alias("third_category"),
-            typed_null(ALL_AGENTS).alias("all_agents"),
-        )
-        return calls.unionByName(tickets)
-    stacked = stacked_contacts(unified, cases, version)
-    joined = attach_rollup(stacked, cats, "conversation_id")
-    return joined.withColumn("cat_pca", F.coalesce("cat_pca", "pca_first_category")).drop("pca_first_category")
+        return union_padded(calls, tickets)
+    tickets = attach_rollup(tickets, categories, "conversation_id")
+    tickets = tickets.withColumn("cat_pca", F.coalesce("cat_pca", "pca_first_category")).drop("pca_first_category")
+    return calls.unionByName(tickets)
 
 
 def assign_market(contacts: DataFrame, skill_country: DataFrame, version: str, cfg: FactConfig) -> DataFrame:
@@ -186,7 +186,11 @@ def backfill_market(contacts: DataFrame) -> DataFrame:
 
 
 def _calls_and_cases(
-    sources: dict[str, DataFrame], cfg: FactConfig, version: str, first_leg_only: bool = False
+    sources: dict[str, DataFrame],
+    cfg: FactConfig,
+    version: str,
+    first_leg_only: bool = False,
+    categories: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     legs = agent_segments(sources["segments"], cfg, by_conversation=True)
     if first_leg_only:
@@ -204,15 +208,15 @@ def _calls_and_cases(
         contained = contained_sessions_v2(daily)
     human = human_conversations(legs, markets, version, first_leg_only)
     cases = case_rollup(eligible_claims(sources["claims"], cfg, version), cfg)
-    return unify_contacts(human, contained, version), cases
+    return unify_contacts(human, contained, version, categories), cases
 
 
 def contact_fact(sources: dict[str, DataFrame], cfg: FactConfig, version: str) -> DataFrame:
     """The whole contact-fact build for one version, as one lazy plan."""
     cfg = cfg.pinned()
-    unified, cases = _calls_and_cases(sources, cfg, version)
-    pca = post_call_rollup(sources["post_call"], cfg)
-    categorized = categorize_contacts(unified, cases, pca, version)
+    categories = _pca_columns(post_call_rollup(sources["post_call"], cfg))
+    unified, cases = _calls_and_cases(sources, cfg, version, categories=categories)
+    categorized = categorize_contacts(unified, cases, categories, version)
     marketed = assign_market(categorized, sources["skill_country"], version, cfg)
     return backfill_market(marketed).select(*FACT_COLUMNS[version])
 

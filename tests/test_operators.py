@@ -149,6 +149,16 @@ def test_reconcile_outer_repeats_a_hot_right_key(spark):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_reconcile_outer_attaches_a_rollup_as_a_later_join_would(spark):
+    left = spark.createDataFrame([("a", 1), ("b", 2), ("d", 3), (None, 4)], "k string, lv int")
+    right = spark.createDataFrame([("a", 10), ("c", 20), ("c", 20), ("e", 30), (None, 40)], "k string, rv int")
+    rollup = spark.createDataFrame([("a", "A", [1]), ("b", None, [2]), ("c", "C", None), (None, "N", [3]), ("z", "Z", [4])], "k string, x string, y array<int>")
+    later = reconcile_outer(left, right, "k", label="side").join(rollup, "k", "left")
+    got = reconcile_outer(left, right, "k", label="side", rollup=rollup)
+    assert got.columns[:4] == ["k", "lv", "rv", "side"]
+    assert sorted(map(repr, got.select(*later.columns).collect())) == sorted(map(repr, later.collect()))
+
+
 def test_project_replace_and_union_padded(spark):
     df = spark.createDataFrame([(1, "x")], "a int, b string")
     out = project_replace(df, drop=["a"], add={"b": F.upper("b"), "c": F.col("a") + 1})

@@ -123,3 +123,15 @@ def test_full_join_can_spill(spark, small):
         physical = getattr(jobs, f"unify_contacts_{version}")(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin" not in physical, version
         assert re.search(r"SortMergeJoin .*FullOuter", physical), version
+
+
+@pytest.mark.parametrize("version", ["v1", "v2"])
+def test_joined_contacts_are_not_moved_again_for_their_categories(spark, small, version):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send to every task
+    try:
+        physical = getattr(jobs, f"contact_fact_{version}")(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above, found, _ = physical.partition("FullOuter")
+    assert found and "hashpartitioning(conversation_id" not in above
